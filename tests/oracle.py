@@ -63,6 +63,28 @@ def _sort_key(row):
     return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
 
 
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, (float, int)) or isinstance(b, float) and isinstance(a, int):
+        return math.isclose(a, b, rel_tol=1e-6, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple) and len(a) == len(b):
+        return all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def _match_close(left: collections.Counter, right: collections.Counter):
+    """Pair leftover rows that differ only by float rounding."""
+    rest = list(right.elements())
+    unmatched = []
+    for row in left.elements():
+        for i, other in enumerate(rest):
+            if _close(row, other):
+                del rest[i]
+                break
+        else:
+            unmatched.append(row)
+    return collections.Counter(unmatched), collections.Counter(rest)
+
+
 def assert_matches_sql(df: DataFrame, sql: str, data_dir: str, digits: int = 9,
                        float_digits: int = 6, json_columns: tuple[str, ...] = ()) -> None:
     """Same column names and the same multiset of rows, up to rounding."""
@@ -81,7 +103,8 @@ def assert_matches_sql(df: DataFrame, sql: str, data_dir: str, digits: int = 9,
 
     left = collections.Counter(canon(r) for r in s_rows)
     right = collections.Counter(canon(r) for r in d_rows)
-    if left != right:
+    left, right = _match_close(left - right, right - left)
+    if left or right:
         only_spark = sorted(left - right, key=_sort_key)[:5]
         only_sql = sorted(right - left, key=_sort_key)[:5]
         raise AssertionError(
