@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import math
 import time
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -48,10 +49,20 @@ class Target:
         w = df.write.mode(mode)
         if partition_by:
             w = w.partitionBy(*partition_by)
-        if self.table:
-            w.saveAsTable(self.table)
-        else:
+        if self.path:
             w.parquet(self.path)
+            return
+        try:
+            w.saveAsTable(self.table)
+        except Exception as e:
+            if "LOCATION_ALREADY_EXISTS" not in str(e):
+                raise
+            # A folder left at the table's default location by an earlier
+            # session is not ours to delete: publish at a fresh location.
+            spark = df.sparkSession
+            warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+            fresh = f"{warehouse}/{self.table.replace('.', '/')}__{uuid.uuid4().hex[:12]}"
+            w.option("path", fresh).saveAsTable(self.table)
 
     def __str__(self) -> str:
         return self.table or self.path or "?"
@@ -132,6 +143,6 @@ def materialize_model(spark: SparkSession, df: DataFrame, name: str, kind: str =
         return spark.table(name)
     if kind == "table":
         full = f"{database}.{name}" if database else name
-        df.write.mode("overwrite").saveAsTable(full)
+        Target.named(full).write(df, "overwrite")
         return spark.table(full)
     raise ValueError(f"unknown materialisation {kind!r}")
