@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,9 +45,17 @@ def incremental_append(spark: SparkSession, batch: DataFrame, target: Target,
     returned rows do not change when the target grows; nothing is written
     when no row is new.
     """
-    floor = batch.agg(F.min(column)).first()[0]
-    mark = target_mark(spark, target, column, floor)
-    new = batch if mark is None else batch.where(F.col(column) > F.lit(mark))
-    if floor is None or new.isEmpty():
-        return AppendResult(mark, new, LoadMetrics(0, 0, 0.0))
-    return AppendResult(mark, new, append_sink(spark, new, target))
+    # The batch is read three times (its floor, the emptiness check and
+    # the write); one micro-batch is bounded, so keep it for this append.
+    kept = batch.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        floor = kept.agg(F.min(column)).first()[0]
+        mark = target_mark(spark, target, column, floor)
+        new = kept if mark is None else kept.where(F.col(column) > F.lit(mark))
+        if floor is None or new.isEmpty():
+            return AppendResult(mark, batch.where(F.lit(False)), LoadMetrics(0, 0, 0.0))
+        metrics = append_sink(spark, new, target)
+    finally:
+        kept.unpersist()
+    fresh = batch if mark is None else batch.where(F.col(column) > F.lit(mark))
+    return AppendResult(mark, fresh, metrics)
