@@ -98,22 +98,31 @@ def weather_rolling_24h_mean(history: DataFrame, bucket_seconds: int = WINDOW_BU
     """Trailing 24-hour mean temperature at every location and hour.
 
     The window (dt - 86400, dt] is evaluated per (location, time bucket).
-    Rows in the last day of a bucket are copied into the next bucket as
+    Rows in the last day of a bucket are also sent to the next bucket as
     context, so every window is complete while no task holds more than one
-    bucket of one location; copies are dropped from the output.
+    bucket of one location; context copies are dropped from the output.
+    One row per (location, dt) is picked inside the same partitions, so
+    the plan has one shuffle for the distinct and one for the window.
     """
     rows = history.distinct().select(*LOCATION, "dt", "temp")
     bucket = F.floor(F.col("dt") / bucket_seconds)
-    own = rows.withColumn("_b", bucket).withColumn("_own", F.lit(True))
-    halo = rows.where(F.col("dt") - bucket * bucket_seconds >= bucket_seconds - DAY).withColumn(
-        "_b", bucket + 1).withColumn("_own", F.lit(False))
+    in_context = F.col("dt") - bucket * bucket_seconds >= bucket_seconds - DAY
+    copies = F.array(
+        F.struct(bucket.alias("b"), F.lit(True).alias("own")),
+        F.when(in_context, F.struct((bucket + 1).alias("b"), F.lit(False).alias("own"))),
+    )
+    placed = rows.select(*LOCATION, "dt", "temp",
+                         F.explode(F.filter(copies, lambda c: c.isNotNull())).alias("_p"))
+    placed = placed.select(*LOCATION, "dt", "temp", F.col("_p.b").alias("_b"), F.col("_p.own").alias("_own"))
     w = Window.partitionBy(*LOCATION, "_b").orderBy("dt").rangeBetween(-(DAY - 1), 0)
-    out = own.unionByName(halo).select(
-        *LOCATION, "dt", "_own",
+    out = placed.select(
+        *LOCATION, "dt", "_b", "_own",
         F.avg("temp").over(w).alias("temp_mean_24h"),
         F.count("temp").over(w).alias("rows_24h"),
-    )
-    return out.where("_own").drop("_own").dropDuplicates([*LOCATION, "dt"])
+    ).where("_own")
+    one = Window.partitionBy(*LOCATION, "_b", "dt").orderBy("dt")
+    return out.withColumn("_n", F.row_number().over(one)).where(F.col("_n") == 1).select(
+        *LOCATION, "dt", "temp_mean_24h", "rows_24h")
 
 
 def weather_temp_percentiles_approx(history: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
