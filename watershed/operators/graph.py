@@ -1,31 +1,47 @@
-"""Connected components of an edge list by iterative min-label propagation."""
+"""Connected components of an edge list by repeated star contraction."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from watershed.session import checkpointed
 
-def connected_components(edges: DataFrame, src: str = "a", dst: str = "b", max_rounds: int = 100) -> DataFrame:
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Link every larger neighbour of a node to the smallest node around it."""
+    both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+    lowest = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+    return both.where("v > u").join(lowest, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Link a node and its smaller neighbours to the smallest of them."""
+    lowest = edges.groupBy("u").agg(F.min("v").alias("m"))
+    moved = edges.join(lowest, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).where("u > v")
+    return moved.unionByName(lowest.select("u", F.col("m").alias("v"))).distinct()
+
+
+def connected_components(edges: DataFrame, src: str = "a", dst: str = "b") -> DataFrame:
     """Label every node with the smallest node id of its component.
 
-    Each round moves every label to the minimum over the node's
-    neighbours; it stops when no label changes. Every round is a join and
-    a grouped minimum on node ids, and the labels are checkpointed to the
-    shared checkpoint folder so lineage stays short and a lost executor
-    only re-runs the current round.
-    Returns ``node`` and ``component``.
+    Alternating large and small stars shorten all paths at once, so even a
+    long chain needs few rounds; the loop ends when a round changes no
+    edge, never before. A node with very many neighbours is only ever
+    reduced to its minimum and joined, which Spark can split. Edges with a
+    null end are ignored; a node linked only to itself is its own
+    component. Returns ``node`` and ``component``.
     """
-    both = edges.select(F.col(src).alias("u"), F.col(dst).alias("v")).unionByName(
-        edges.select(F.col(dst).alias("u"), F.col(src).alias("v"))).distinct().checkpoint()
-    labels = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("c")).select(
-        F.col("u").alias("node"), "c").checkpoint()
-    for _ in range(max_rounds):
-        proposed = both.join(labels, both.v == labels.node).groupBy("u").agg(F.min("c").alias("nc"))
-        updated = labels.join(proposed, labels.node == proposed.u, "left").select(
-            "node", F.least(F.col("c"), F.coalesce(F.col("nc"), F.col("c"))).alias("c")).checkpoint()
-        changed = updated.join(labels.withColumnRenamed("c", "old"), "node").where(F.col("c") != F.col("old"))
-        labels = updated
-        if changed.isEmpty():
+    given = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).dropna()
+    nodes = given.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    current = checkpointed(given.where("a != b").select(
+        F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct())
+    seen = None
+    while True:
+        state = current.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        if state == seen:
             break
-    return labels.select("node", F.col("c").alias("component"))
+        seen = state
+        current = checkpointed(_small_star(_large_star(current)))
+    return nodes.join(current, F.col("node") == F.col("u"), "left").select(
+        "node", F.coalesce("v", "node").alias("component"))

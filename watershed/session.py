@@ -33,21 +33,33 @@ def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def scratch_root(spark: SparkSession) -> str:
     """Shared folder for landings, stream checkpoints and lineage cuts.
 
-    The cluster names it in ``spark.checkpoint.dir``. Where that is unset
-    (a bare local session), a folder beside the warehouse is used and
-    registered as the checkpoint directory, so every executor sees the
-    same location the catalog already relies on.
+    The cluster names it in ``spark.checkpoint.dir``; it is registered with
+    the context, so ``checkpoint()`` can be called afterwards. Executors of
+    a cluster do not share a local disk, so a session that names no folder
+    is refused there; with a ``local`` master a folder beside the warehouse
+    serves.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        root = f"{warehouse.rstrip('/')}/_watershed_scratch"
-        spark.sparkContext.setCheckpointDir(root)
+        if not context.master.split("[")[0] == "local":
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_watershed_scratch"
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and read it from there on.
+
+    This cuts the lineage: losing an executor later on never repeats the
+    work up to here.
+    """
+    scratch_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def new_run_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder under the scratch root for one run."""
     return f"{scratch_root(spark)}/{purpose}/{uuid.uuid4().hex}"
