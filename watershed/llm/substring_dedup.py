@@ -10,6 +10,7 @@ are the passage to remove.
 
 from __future__ import annotations
 
+import hashlib
 from functools import lru_cache
 
 import numpy as np
@@ -74,16 +75,17 @@ class _Edges:
 def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, block: int = BLOCK) -> DataFrame:
     """Cut every word in a window of words that also starts in a document with a smaller ``doc_id``.
 
-    Returns the documents with the words left in ``text``, joined by single
-    spaces, and ``n_words`` and ``n_removed`` of the original. Windows are
-    judged on the input. Words are split by ASCII white space. A null text
-    has no words and becomes empty; texts under ``window`` words stay
+    Returns the documents with ``n_words`` and ``n_removed`` of the original
+    and ``kept_sha256``, the digest of the words left, joined by single
+    spaces. Where something was removed, these words replace ``text``; other
+    texts stay as they are. Windows are judged on the input. Words are split by ASCII white space. A null text
+    has no words; texts under ``window`` words stay
     whole. Rows with one and the same ``doc_id`` do not repeat each other.
 
     A window that most documents share is sent once by each block, so no
     task receives a row for each occurrence.
     """
-    kept = docs.drop("n_words", "n_removed")
+    kept = docs.drop("n_words", "n_removed", "kept_sha256")
     blocks = max(1, -(-kept.count() // block))
     shift = np.uint64(64 - max(1, (blocks // 2).bit_length()))
     placed = kept.withColumn("_block", F.lit(0))
@@ -128,26 +130,29 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, block: int =
         np.add.at(steps, own.at[repeated], 1)
         np.add.at(steps, own.at[repeated] + window, -1)
         gone = np.cumsum(steps) > 0
-        texts, sizes, removed = [], [], []
-        for words, end in zip(own.words, own.ends.tolist()):
+        table = table.take(pa.array(own.order, pa.int64())).drop_columns(["_block"])
+        texts, sizes, removed, digests = [], [], [], []
+        for text, words, end in zip(table.column("text").to_pylist(), own.words, own.ends.tolist()):
             mask = gone[end - len(words) : end]
             cut_words = int(mask.sum())
-            left = [words[i] for i in np.flatnonzero(~mask)] if cut_words else words
-            texts.append(b" ".join(left).decode())
+            left = b" ".join([words[i] for i in np.flatnonzero(~mask)] if cut_words else words)
+            texts.append(left.decode() if cut_words else text)
+            digests.append(hashlib.sha256(left).hexdigest())
             sizes.append(len(words))
             removed.append(cut_words)
-        table = table.take(pa.array(own.order, pa.int64())).drop_columns(["_block"])
         table = table.set_column(table.schema.get_field_index("text"), "text", pa.array(texts, pa.string()))
-        return table.append_column("n_words", pa.array(sizes, pa.int64())).append_column("n_removed", pa.array(removed, pa.int64()))
+        for name, column in (("n_words", pa.array(sizes, pa.int64())), ("n_removed", pa.array(removed, pa.int64())),
+                             ("kept_sha256", pa.array(digests, pa.string()))):
+            table = table.append_column(name, column)
+        return table
 
     sent = placed.groupBy("_block").applyInArrow(edges, "bucket long, _block int, edges binary")
     known = sent.groupBy("bucket").applyInArrow(join, "_block int, bucket long, size long, earlier binary")
-    schema = kept.withColumns({"n_words": F.lit(0).cast("long"), "n_removed": F.lit(0).cast("long")}).schema
+    schema = kept.withColumns({"n_words": F.lit(0).cast("long"), "n_removed": F.lit(0).cast("long"), "kept_sha256": F.lit("")}).schema
     return placed.groupBy("_block").cogroup(known.groupBy("_block")).applyInArrow(cut, schema)
 
 
 def run_substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document repeats earlier ones, and a digest of what is left."""
     docs = read_raw(spark, data_dir, "documents").select("doc_id", "text")
-    return remove_repeated_passages(docs).select(
-        "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+    return remove_repeated_passages(docs).select("doc_id", "n_words", "n_removed", "kept_sha256")
