@@ -21,12 +21,14 @@ from pyspark.ml.feature import QuantileDiscretizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from watershed.llm.tokens import MAX_PIECES, Remembered
+from watershed.llm.tokens import Remembered
 from watershed.session import read_raw
 
 WINDOW = 13
 #: Documents in a block, about.
 BLOCK = 2048
+#: Word hashes kept by one worker.
+MAX_WORDS = 500_000
 
 
 @lru_cache(maxsize=1)
@@ -54,7 +56,7 @@ class _Edges:
         self.order = sorted(range(len(texts)), key=lambda i: (self.ids[i] is not None, self.ids[i] or 0))
         self.words = [(texts[i] or "").encode().split() for i in self.order]
         known = _word_hashes()
-        if len(known) > MAX_PIECES:
+        if len(known) > MAX_WORDS:
             known.clear()
         sizes = np.array([len(x) for x in self.words], np.int64)
         self.ends = np.cumsum(sizes)

@@ -25,7 +25,7 @@ _OTHER = re.compile("[^\n -~¡-įı-ɏ]")
 #: A word of letters and the marks after it; an apostrophe may belong to either.
 WORD = re.compile("([A-Za-zÀ-ÖØ-öø-įı-ƺ]+)([!-&(-/:-@[-`{-~]*)")
 #: Pieces kept by one worker.
-MAX_PIECES = 500_000
+MAX_PIECES = 800_000
 
 
 def _byte_letters() -> dict[int, str]:
