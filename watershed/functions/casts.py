@@ -16,10 +16,6 @@ from pyspark.sql.types import DataType, DoubleType, FloatType
 
 from watershed.functions._col import as_col
 
-# Doubles at or above this magnitude are whole numbers in practice and
-# exceed decimal(38, 20)'s 18 integer digits, so they print via decimal(38, 0).
-_WHOLE_ONLY = 1e17
-
 
 def decimal_text(c: Column | str, dtype: DataType | None = None) -> Column:
     """Value as plain decimal text: no exponent and no trailing ``.0``.
@@ -33,19 +29,23 @@ def decimal_text(c: Column | str, dtype: DataType | None = None) -> Column:
     if dtype is not None and not isinstance(dtype, (DoubleType, FloatType)):
         return col.cast("string")
     d = col.cast("double")
-    fractional = F.regexp_replace(
-        F.regexp_replace(d.cast("decimal(38,20)").cast("string"), r"0+$", ""),
-        r"\.$",
-        "",
+    text = F.regexp_replace(F.abs(d).cast("string"), r"\.0$", "")
+    digits = F.regexp_replace(F.regexp_replace(text, r"E.*$|\.", ""), r"(?<=.)0+$", "")
+    exponent = F.regexp_extract(text, r"E(-?\d+)$", 1).try_cast("int")
+    point = exponent + 1
+    size = F.length(digits)
+    spelled = (
+        F.when(exponent.isNull(), text)
+        .when(exponent < 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), digits))
+        .when(size <= point, F.rpad(digits, point, "0"))
+        .otherwise(F.concat(F.left(digits, point), F.lit("."), F.right(digits, size - point)))
     )
-    whole = d.cast("decimal(38,0)").cast("string")
     return (
         F.when(d.isNull(), F.lit(None).cast("string"))
         .when(F.isnan(d), F.lit("NaN"))
         .when(d == float("inf"), F.lit("Infinity"))
         .when(d == float("-inf"), F.lit("-Infinity"))
-        .when(F.abs(d) >= F.lit(_WHOLE_ONLY), whole)
-        .otherwise(fractional)
+        .otherwise(F.concat(F.when(d < 0, "-").otherwise(""), spelled))
     )
 
 
@@ -58,8 +58,8 @@ def round_half_even_int(c: Column | str, to: str = "int") -> Column:
     return F.rint(as_col(c).cast("double")).cast(to)
 
 
-def to_smallint(c: Column | str) -> Column:
-    """Integer text, JSON number text or a bigint as a 2-byte integer.
+def to_whole(c: Column | str, to: str = "bigint") -> Column:
+    """Integer text, JSON number text or an integer column as type ``to``.
 
     Whole-valued number text such as ``'12.0'`` is accepted; anything else
     that is not a whole number within range fails the query.
@@ -72,10 +72,15 @@ def to_smallint(c: Column | str) -> Column:
         as_double.cast("bigint"),
     ).otherwise(as_long)
     return (
-        F.when(col.isNull(), F.lit(None).cast("smallint"))
+        F.when(col.isNull(), F.lit(None).cast(to))
         .when(
             whole.isNull(),
             F.raise_error(F.concat(F.lit("not a whole number: "), col.cast("string"))),
         )
-        .otherwise(whole.cast("smallint"))
+        .otherwise(whole.cast(to))
     )
+
+
+def to_smallint(c: Column | str) -> Column:
+    """A whole number, also as text, as a 2-byte integer."""
+    return to_whole(c, "smallint")

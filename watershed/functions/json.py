@@ -44,10 +44,13 @@ def poll_reject_reason(http_status: Column | str, body: Column | str, parsed: Co
     when the response's own ``cod`` is not 200.
     """
     status = as_col(http_status)
+    # Anything after the object makes this an array of none or several.
+    alone = F.json_array_length(F.concat(F.lit("["), as_col(body), F.lit("]"))) == 1
     return (
         F.when(status.isNull() | (status != 200), F.lit("http_status"))
         .when(as_col(body).isNull(), F.lit("no_body"))
-        .when(parsed.isNull() | parsed[CORRUPT].isNotNull(), F.lit("bad_json"))
+        .when(parsed.isNull() | parsed[CORRUPT].isNotNull() | ~F.coalesce(alone, F.lit(False)),
+              F.lit("bad_json"))
         .when(F.coalesce(parsed["cod"].try_cast("double") != 200, F.lit(True)), F.lit("bad_cod"))
     )
 

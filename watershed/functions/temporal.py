@@ -74,12 +74,17 @@ def strip_suffix_timestamp(c: Column | str) -> Column:
     """Drop the last three characters (a ``UTC`` suffix), trim and parse.
 
     ``'2020-01-01 08:00:00 +0000 UTC'`` gives 2020-01-01 08:00:00. The
-    offset left over is ignored: the text is UTC wall-clock time.
+    offset left over is ignored: the text is UTC wall-clock time. A value
+    that holds no time fails the query.
     """
     s = as_col(c).cast("string")
     trimmed = F.trim(F.left(s, F.length(s) - F.lit(3)))
     date_and_time = F.substring_index(trimmed, " ", 2)
-    return F.coalesce(trimmed.try_cast("timestamp_ntz"), date_and_time.try_cast("timestamp_ntz"))
+    parsed = F.coalesce(trimmed.try_cast("timestamp_ntz"), date_and_time.try_cast("timestamp_ntz"))
+    return F.when(
+        s.isNotNull() & parsed.isNull(),
+        F.raise_error(F.concat(F.lit("not a timestamp: "), s)),
+    ).otherwise(parsed)
 
 
 def utc_to_local(c: Column | str, zone: str = LOCAL_ZONE) -> Column:

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from watershed.operators.quality import check_unique, not_null_failures
 from watershed.operators.sinks import materialize_model
@@ -40,6 +41,13 @@ def staged_models(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     }
 
 
+def _computed_rows(df: DataFrame) -> int:
+    """Count the rows with every column computed, so that a bad value fails here."""
+    seen = Observation()
+    df.observe(seen, F.count(F.lit(1)).alias("rows")).write.format("noop").mode("overwrite").save()
+    return seen.get["rows"]
+
+
 def build_models(spark: SparkSession, data_dir: str, database: str | None = None,
                  calendar_end: dt.date | str | None = DEFAULT_CALENDAR_END) -> DataFrame:
     """Publish staging views, then rebuild the marts from those views.
@@ -48,11 +56,7 @@ def build_models(spark: SparkSession, data_dir: str, database: str | None = None
     from the raw scan to the write. Any failed cast fails the build.
     Returns one row per published object with its kind and row count.
     """
-    report = []
-    views = {}
-    for name, df in staged_models(spark, data_dir).items():
-        views[name] = materialize_model(spark, df, name, "view")
-        report.append((name, "view", views[name].count()))
+    views = {name: materialize_model(spark, df, name, "view") for name, df in staged_models(spark, data_dir).items()}
     tables = {
         marts.WEATHER_HOURLY: views["stg_weather_hourly"],
         marts.GENERAL_WATER_CONSUMPTION: marts.fact_water_consumption(
@@ -61,9 +65,11 @@ def build_models(spark: SparkSession, data_dir: str, database: str | None = None
         marts.WATER_QUALITY_LAB_RESULTS: views["stg_wq_lab_results"],
         marts.CALENDAR: marts.dim_calendar(spark, marts.CALENDAR_START, calendar_end),
     }
-    for name, df in tables.items():
-        published = materialize_model(spark, df, name, "table", database)
-        report.append((name, "table", published.count()))
+    rows = {name: materialize_model(spark, df, name, "table", database).count() for name, df in tables.items()}
+    # A view published as a table has been computed whole by that write.
+    written = {id(df): rows[name] for name, df in tables.items()}
+    report = [(name, "view", written[id(df)] if id(df) in written else _computed_rows(df)) for name, df in views.items()]
+    report += [(name, "table", n) for name, n in rows.items()]
     return spark.createDataFrame(report, "object_name string, kind string, row_count bigint")
 
 

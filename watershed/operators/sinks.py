@@ -40,7 +40,8 @@ class Target:
         jvm = spark.sparkContext._jvm
         hpath = jvm.org.apache.hadoop.fs.Path(self.path)
         fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(jvm.org.apache.hadoop.fs.Path(self.path + "/_SUCCESS"))
+        # Data files count; what an unfinished write left behind does not.
+        return fs.exists(hpath) and any(x.getPath().getName()[0] not in "._" for x in fs.listStatus(hpath))
 
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.table(self.table) if self.table else spark.read.parquet(self.path)

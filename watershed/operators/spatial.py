@@ -1,17 +1,17 @@
-"""Spatial search without cross joins: grid-bucketed nearest neighbour and
-within-distance pairs on the sphere."""
+"""Spatial search without cross joins: nearest neighbours and links between
+near points on the sphere, both through a grid of cubes."""
 
 from __future__ import annotations
 
 import math
+from functools import reduce
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from watershed.functions.geo import EARTH_RADIUS_KM, haversine_km
-
-KM_PER_DEGREE = EARTH_RADIUS_KM * math.pi / 180
-
+from watershed.session import checkpointed
 
 def unit_vector(lat: Column | str, lon: Column | str) -> tuple[Column, Column, Column]:
     """Point on the unit sphere for a latitude and longitude in degrees."""
@@ -20,102 +20,76 @@ def unit_vector(lat: Column | str, lon: Column | str) -> tuple[Column, Column, C
     return F.cos(p) * F.cos(q), F.cos(p) * F.sin(q), F.sin(p)
 
 
-def within_distance_pairs(points: DataFrame, id_col: str, lat: str, lon: str, km: float,
-                          same: tuple[str, ...] = ()) -> DataFrame:
-    """Pairs ``(a, b)`` with ``a < b`` whose points lie within ``km``.
+def _chord(km: Column | float) -> Column | float:
+    """Straight distance on the unit sphere between points ``km`` apart."""
+    if isinstance(km, Column):
+        return 2 * F.sin(km / (2 * EARTH_RADIUS_KM))
+    return 2 * math.sin(km / (2 * EARTH_RADIUS_KM))
+
+
+def _cube(lat: str, lon: str, side: float) -> Column:
+    """The cube of this side that holds a point on the unit sphere."""
+    return F.struct(*[F.floor(c / side).cast("bigint").alias(n) for n, c in zip("xyz", unit_vector(lat, lon))])
+
 
-    Points are bucketed into cubes of side equal to the chord of ``km``
-    on the unit sphere, so any two points within ``km`` fall in the same
-    or adjacent cubes: each point meets only the points of its 27
-    neighbouring cubes (and equal ``same`` columns), never a whole group.
+def _around(cube: str, reach: int) -> Column:
+    """All cubes within ``reach`` of a cube, itself included."""
+    steps = F.array(*[F.struct(*[F.lit(v).cast("bigint").alias(n) for n, v in zip("xyz", s)])
+                      for s in product(range(-reach, reach + 1), repeat=3)])
+    return F.transform(steps, lambda s: F.struct(*[(F.col(cube)[n] + s[n]).alias(n) for n in "xyz"]))
+
+
+def proximity_links(points: DataFrame, id_col: str, lat: str, lon: str, km: float,
+                    same: tuple[str, ...] = ()) -> DataFrame:
+    """Links ``(a, b)`` that connect the same ids as all pairs within ``km`` would.
+
+    Only points with equal ``same`` columns link. Cubes are so small that
+    all points in one are within ``km``: these link to the smallest id
+    there. Two neighbouring cubes get one link if any of their places are
+    near enough. So links grow with the points, not with their pairs.
     """
-    chord = 2 * math.sin(km / (2 * EARTH_RADIUS_KM))
-    x, y, z = unit_vector(lat, lon)
-    cube = [F.floor(c / chord).cast("bigint") for c in (x, y, z)]
-    base = points.select(F.col(id_col).alias("_id"), F.col(lat).alias("_lat"), F.col(lon).alias("_lon"),
-                         *[F.col(s) for s in same], *[c.alias(f"_c{i}") for i, c in enumerate(cube)])
-    probe = base
-    for i in range(3):
-        c = F.col(f"_c{i}")
-        probe = probe.withColumn(f"_c{i}", F.explode(F.sequence(c - 1, c + 1)))
-    left = base.select(*[F.col(c).alias(f"a{c}") if c.startswith("_") else F.col(c) for c in base.columns])
-    right = probe.select(*[F.col(c).alias(f"b{c}") if c.startswith("_") else F.col(c) for c in probe.columns])
-    keys = [*same, *[(F.col(f"a_c{i}"), F.col(f"b_c{i}")) for i in range(3)]]
-    cond = None
-    for k in keys:
-        eq = (k[0] == k[1]) if isinstance(k, tuple) else (left[k] == right[k])
-        cond = eq if cond is None else cond & eq
-    j = left.join(right, cond).where(F.col("a_id") < F.col("b_id"))
-    j = j.where(haversine_km("a_lat", "a_lon", "b_lat", "b_lon") <= km)
-    return j.select(F.col("a_id").alias("a"), F.col("b_id").alias("b")).distinct()
-
-
-def _safe_radius_km(lat: Column, lon: Column, ci: Column, cj: Column, ring: int, cell: float) -> Column:
-    """Distance from a point to the outside of the square of cells within
-    ``ring`` of its own cell: any location outside is at least this far."""
-    south = (lat - (ci - ring) * cell) * KM_PER_DEGREE
-    north = ((ci + ring + 1) * cell - lat) * KM_PER_DEGREE
-    west = lon - (cj - ring) * cell
-    east = (cj + ring + 1) * cell - lon
-    # Beyond 90 degrees of longitude the nearest point of a boundary
-    # meridian is a pole, which the 90-degree value already measures.
-    dlon = F.least(west, east, F.lit(90.0))
-    lon_km = EARTH_RADIUS_KM * F.asin(
-        F.least(F.lit(1.0), F.abs(F.cos(F.radians(lat)) * F.sin(F.radians(dlon)))))
-    return F.least(south, north, lon_km)
+    side = _chord(km) / math.sqrt(3)
+    base = points.select(F.col(id_col).alias("id"), F.col(lat).alias("lat"), F.col(lon).alias("lon"), *same)
+    base = base.withColumn("cube", _cube("lat", "lon", side))
+    heads = base.groupBy(*same, "cube").agg(F.min("id").alias("head"))
+    inside = base.join(heads, [*same, "cube"]).select(F.col("id").alias("a"), F.col("head").alias("b"))
+    places = base.select(*same, "lat", "lon", "cube").distinct()
+    near = places.select(*same, "cube", F.col("lat").alias("lat2"), F.col("lon").alias("lon2"))
+    reached = places.withColumnRenamed("cube", "from").withColumn("cube", F.explode(_around("from", 2)))
+    across = reached.where(F.col("from") < F.col("cube")).join(near, [*same, "cube"]).where(
+        haversine_km("lat", "lon", "lat2", "lon2") <= km).select(*same, "from", "cube").distinct()
+    ends = heads.withColumnsRenamed({"cube": "from", "head": "a"})
+    between = across.join(heads, [*same, "cube"]).join(ends, [*same, "from"]).select("a", F.col("head").alias("b"))
+    return inside.unionByName(between).distinct()
 
 
 def nearest_location(points: DataFrame, locations: DataFrame, key: list[str], lat: str, lon: str,
-                     loc_lat: str = "lat", loc_lon: str = "lon", cell_degrees: float = 1.0,
-                     max_rounds: int = 12) -> DataFrame:
+                     loc_lat: str = "lat", loc_lon: str = "lon", start_km: float = 25.0) -> DataFrame:
     """Nearest location to every point by great-circle distance, exactly.
 
-    Points probe the grid cells around them, ring by ring (radius 0, 1,
-    2, 4, ...). A point is settled once its best candidate is closer than
-    anything outside the searched square can be; the rest widen their
-    ring. Ties go to the smaller latitude, then the smaller longitude.
-    Each round joins on grid cells, so no point meets every location; the
-    unsettled set is checkpointed between rounds to cut lineage. The last
-    round searches the whole grid, so every point is settled.
+    Space is cut into cubes, so poles and the 180th meridian need no care.
+    A point meets the locations in the cubes around its own; it is settled
+    when the best of them is nearer than a cube's side, for nothing nearer
+    can lie further out. The others go on with cubes four times as wide,
+    until these hold the whole sphere. Ties go to the smaller latitude,
+    then the smaller longitude. Without locations there are no rows.
     """
-    loc = locations.select(F.col(loc_lat).alias("_llat"), F.col(loc_lon).alias("_llon")).distinct()
-    loc = loc.withColumn("_ci", F.floor(F.col("_llat") / cell_degrees).cast("bigint")).withColumn(
-        "_cj", F.floor(F.col("_llon") / cell_degrees).cast("bigint"))
-    pending = points.select(*key).distinct().withColumn(
-        "_ci", F.floor(F.col(lat) / cell_degrees).cast("bigint")).withColumn(
-        "_cj", F.floor(F.col(lon) / cell_degrees).cast("bigint"))
-    lat_cells = math.ceil(180 / cell_degrees) + 1
-    lon_cells = math.ceil(360 / cell_degrees) + 1
-    settled = []
-    if loc.isEmpty():
-        return pending.select(
-            *key, F.lit(None).cast("double").alias("weather_lat"), F.lit(None).cast("double").alias("weather_lon"),
-            F.lit(None).cast("double").alias("distance_km")).where(F.lit(False))
-    ring = 0
-    for round_no in range(max_rounds):
-        last = ring >= max(lat_cells, lon_cells) or round_no == max_rounds - 1
-        if last:
-            ring = max(lat_cells, lon_cells)
-        probe = pending.withColumn("_pi", F.explode(F.sequence(F.col("_ci") - ring, F.col("_ci") + ring)))
-        probe = probe.withColumn("_pj", F.explode(F.sequence(F.col("_cj") - ring, F.col("_cj") + ring)))
-        grid = loc.withColumnRenamed("_ci", "_li").withColumnRenamed("_cj", "_lj")
-        cand = probe.join(grid, (F.col("_pi") == F.col("_li")) & (F.col("_pj") == F.col("_lj")))
-        cand = cand.withColumn("_d", haversine_km(lat, lon, "_llat", "_llon"))
-        best = cand.groupBy(*key, "_ci", "_cj").agg(
-            F.min(F.struct("_d", "_llat", "_llon")).alias("_b"))
-        best = best.withColumn("_safe", _safe_radius_km(F.col(lat), F.col(lon), F.col("_ci"), F.col("_cj"),
-                                                         ring, cell_degrees))
-        done = best.where(F.lit(last) | (F.col("_b._d") < F.col("_safe"))).select(
+    found = checkpointed(locations.select(F.col(loc_lat).alias("_llat"), F.col(loc_lon).alias("_llon")).dropna().distinct())
+    pending = points.select(*key).distinct()
+    side, settled = _chord(start_km), []
+    while True:
+        last = side >= 2
+        probe = pending.withColumn("_own", _cube(lat, lon, side)).withColumn("_cube", F.explode(_around("_own", 1)))
+        candidates = probe.join(found.withColumn("_cube", _cube("_llat", "_llon", side)), "_cube")
+        best = candidates.groupBy(*key).agg(
+            F.min(F.struct(haversine_km(lat, lon, "_llat", "_llon").alias("d"), "_llat", "_llon")).alias("_b"))
+        done = checkpointed(best.where(F.lit(last) | (_chord(F.col("_b.d")) < side * 0.999999)).select(
             *key, F.col("_b._llat").alias("weather_lat"), F.col("_b._llon").alias("weather_lon"),
-            F.col("_b._d").alias("distance_km")).checkpoint()
+            F.col("_b.d").alias("distance_km")))
         settled.append(done)
         if last:
-            break
-        pending = pending.join(done.select(*key), key, "left_anti").checkpoint()
+            return reduce(DataFrame.unionByName, settled)
+        pending = checkpointed(pending.join(done.select(*key), key, "left_anti"))
         if pending.isEmpty():
-            break
-        ring = 1 if ring == 0 else ring * 2
-    out = settled[0]
-    for s in settled[1:]:
-        out = out.unionByName(s)
-    return out
+            return reduce(DataFrame.unionByName, settled)
+        side *= 4

@@ -73,24 +73,18 @@ def lab_latest_result(lab: DataFrame) -> DataFrame:
     """The latest result per station and analyte.
 
     Ties on the date go to the largest sample code, then the smallest
-    result text (nulls lowest in both). Two steps keep it skew-safe: a
-    partial aggregate finds each pair's latest date, and a join on
-    (station, analyte, date) keeps only rows at that date, spreading a hot
-    station over its dates; the final pick ranks just those candidates.
+    result text (nulls lowest in both). Both steps are grouped aggregates
+    over one scan, so a hot station is combined before the shuffle.
     """
     rows = lab.select(
         "station_id", analyte_key("parameter").alias("parameter"),
         sample_time().alias("sample_date"), "sample_code", "result",
     ).where(F.col("sample_date").isNotNull())
-    latest = rows.groupBy("station_id", "parameter").agg(F.max("sample_date").alias("sample_date"))
-    candidates = rows.join(latest, ["station_id", "parameter", "sample_date"], "left_semi")
-    order = Window.partitionBy("station_id", "parameter").orderBy(
-        F.col("sample_code").desc_nulls_last(), F.col("result").asc_nulls_first())
-    return (
-        candidates.withColumn("_rank", F.row_number().over(order))
-        .where(F.col("_rank") == 1)
-        .select("station_id", "parameter", "sample_date", "sample_code", "result")
-    )
+    smallest = F.min(F.struct(F.col("result").isNotNull(), "result"))["result"].alias("result")
+    samples = rows.groupBy("station_id", "parameter", "sample_date", "sample_code").agg(smallest)
+    latest = samples.groupBy("station_id", "parameter").agg(
+        F.max(F.struct("sample_date", "sample_code", "result")).alias("r"))
+    return latest.select("station_id", "parameter", "r.sample_date", "r.sample_code", "r.result")
 
 
 def _limit_expr(param: Column, units: Column) -> Column:

@@ -38,7 +38,12 @@ def _text(df: DataFrame, c: str) -> Column:
 
 
 def stg_weather_5min(raw: DataFrame, state_name: str = STATE_NAME) -> DataFrame:
-    """Five-minute raw weather rows with parsed JSON and renamed fields."""
+    """Five-minute raw weather rows with parsed JSON and renamed fields.
+
+    A repeated key inside a JSON value keeps its last value; the session is
+    set to read such values instead of failing on them.
+    """
+    raw.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return raw.select(
         "_pk",
         F.col("extracted_at").cast("timestamp_ntz").alias("extracted_at_local"),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from watershed.functions import haversine_km, normalise_name
 from watershed.operators.graph import connected_components
-from watershed.operators.spatial import nearest_location, unit_vector, within_distance_pairs
+from watershed.operators.spatial import nearest_location, proximity_links, unit_vector
 from watershed.session import read_raw
 
 DUPLICATE_KM = 25.0
@@ -37,12 +37,12 @@ def station_duplicate_groups(stations: DataFrame, km: float = DUPLICATE_KM) -> D
     """Station ids that probably name one place, grouped transitively.
 
     Two ids link when rows of each carry the same normalised name and lie
-    within ``km``. Candidate pairs come from a spatial grid join within
-    each name, and groups are connected components of the links.
+    within ``km``. Links run through the cells of a spatial grid within each
+    name, and groups are connected components of the links.
     """
     rows = _located(stations).where(F.col("station_name").isNotNull()).select(
         "station_id", normalise_name("station_name").alias("name"), "latitude", "longitude").distinct()
-    links = within_distance_pairs(rows, "station_id", "latitude", "longitude", km, same=("name",))
+    links = proximity_links(rows, "station_id", "latitude", "longitude", km, same=("name",))
     comp = connected_components(links)
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
     return comp.join(sizes, "component").where(F.col("group_size") >= 2).select(

@@ -201,7 +201,7 @@ def weather_seasonal_regression(history: DataFrame, min_rows: int = MIN_FIT_ROWS
 
 def _poll_observations(polls: DataFrame) -> DataFrame:
     """Valid polls, repeats of (zip_code, extracted_at, body) counted once."""
-    v = valid_polls(polls.dropDuplicates(["zip_code", "extracted_at", "body"]))
+    v = valid_polls(polls).dropDuplicates(["zip_code", "extracted_at", "body"])
     main = F.from_json(F.col("doc.main"), "temp double, humidity bigint")
     return v.select(
         "poll_id",
