@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from watershed.llm.packing import token_ids
+from watershed.llm.ranges import with_id_range
 from watershed.llm.tokens import tokenizer_path
 from watershed.session import new_run_dir, read_raw
 
@@ -30,6 +31,8 @@ END_ID = 0
 LONGEST = 16
 #: Ids between two checkpoints.
 STRIDE = 128
+#: Documents in a shard, about.
+SHARD = 8192
 
 
 def code_lengths(counts: np.ndarray, longest: int = LONGEST) -> np.ndarray:
@@ -80,7 +83,7 @@ class HuffmanCode:
         value = self.code[ids].astype(np.int64) << (32 - length - (at & 7))
         first, size = at >> 3, int(ends[-1] + 7) // 8 + 4 if len(ids) else 4
         out = np.zeros(size, np.float64)
-        for k in range(4):
+        for k in range(3 if self.width <= 17 else 4):
             out += np.bincount(first + k, (value >> (24 - 8 * k)) & 255, size)
         marks = np.add.reduceat(length, np.arange(0, len(ids), STRIDE)) if len(ids) else length
         return out.astype(np.uint8)[:-4].tobytes(), marks.astype("<u2").tobytes()
@@ -135,13 +138,14 @@ def write_token_files(ids: DataFrame, path: str) -> None:
             own = [np.frombuffer(x, "<u4") for x in batch.column("ids").to_pylist()]
             payloads, marks = zip(*map(coder.encode, own)) if own else ((), ())
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(map(len, own), pa.int64()), pa.array(marks, pa.binary()),
-                 pa.array(payloads, pa.binary())], ["doc_id", "n_ids", "checkpoints", "payload"])
-
-    blocks = ids.select("doc_id", "ids").mapInArrow(
-        encode, "doc_id long, n_ids long, checkpoints binary, payload binary")
-    ordered = blocks.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    ordered.select(F.spark_partition_id().alias("shard"), "*").write.parquet(f"{path}/blocks", compression="none")
+                [batch.column("shard"), batch.column("doc_id"), pa.array(map(len, own), pa.int64()), pa.array(marks, pa.binary()),
+                 pa.array(payloads, pa.binary())], ["shard", "doc_id", "n_ids", "checkpoints", "payload"])
+
+    # Shards are ranges of ids found beforehand: sorting by range would encode everything twice.
+    placed, shards = with_id_range(ids.select("doc_id", "ids"), "shard", SHARD)
+    blocks = placed.mapInArrow(encode, "shard int, doc_id long, n_ids long, checkpoints binary, payload binary")
+    ordered = blocks.repartitionById(shards, F.col("shard")).sortWithinPartitions("doc_id")
+    ordered.write.parquet(f"{path}/blocks", compression="none")
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
