@@ -11,29 +11,21 @@ are the passage to remove.
 from __future__ import annotations
 
 import hashlib
-from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 import zstandard
-from pyspark.ml.feature import QuantileDiscretizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from watershed.llm.tokens import Remembered
+from watershed.llm.ranges import with_id_range
 from watershed.session import read_raw
 
 WINDOW = 13
 #: Documents in a block, about.
 BLOCK = 2048
-#: Word hashes kept by one worker.
-MAX_WORDS = 500_000
-
-
-@lru_cache(maxsize=1)
-def _word_hashes() -> Remembered:
-    return Remembered(xxhash.xxh64_intdigest)
 
 
 def _pack(values: np.ndarray) -> bytes:
@@ -55,13 +47,9 @@ class _Edges:
         texts = table.column("text").to_pylist()
         self.order = sorted(range(len(texts)), key=lambda i: (self.ids[i] is not None, self.ids[i] or 0))
         self.words = [(texts[i] or "").encode().split() for i in self.order]
-        known = _word_hashes()
-        if len(known) > MAX_WORDS:
-            known.clear()
         sizes = np.array([len(x) for x in self.words], np.int64)
         self.ends = np.cumsum(sizes)
-        look = known.__getitem__
-        hashes = np.fromiter((h for x in self.words for h in map(look, x)), np.uint64, int(sizes.sum()))
+        hashes = np.fromiter(map(xxhash.xxh64_intdigest, chain.from_iterable(self.words)), np.uint64, int(sizes.sum()))
         owner = np.repeat(np.arange(len(sizes)), sizes)
         count = max(0, len(hashes) - window + 1)
         mixed = np.zeros(count, np.uint64)
@@ -88,15 +76,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, block: int =
     task receives a row for each occurrence.
     """
     kept = docs.drop("n_words", "n_removed", "kept_sha256")
-    blocks = max(1, -(-kept.count() // block))
+    placed, blocks = with_id_range(kept, "_block", block)
     shift = np.uint64(64 - max(1, (blocks // 2).bit_length()))
-    placed = kept.withColumn("_block", F.lit(0))
-    if blocks > 1:
-        ranges = QuantileDiscretizer(numBuckets=blocks, inputCol="_id", outputCol="_range", handleInvalid="keep",
-                                     relativeError=1 / (4 * blocks))
-        ids = kept.withColumn("_id", F.col("doc_id").cast("double"))
-        placed = ranges.fit(ids.select("_id")).transform(ids).withColumn("_block", F.col("_range").cast("int"))
-        placed = placed.drop("_id", "_range")
 
     def edges(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
         own = np.unique(_Edges(table, window).hash)
