@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 
 import pytest
 
-from watershed.sources.fetch import geocode_weather_source, rest_records_source
+from watershed.jobs.fetch import describe_columns, fetch_current_weather, fetch_open_data
+from watershed.jobs.ingest import OpenDataError
+from watershed.operators.sinks import Target
+from watershed.sources.fetch import recorded_responses, rest_records_source
+from watershed.sources.open_data import open_data_to_csv
 
 
 def fake_transport(url: str, timeout: float):
@@ -35,10 +40,64 @@ def test_rest_records_source_fails_on_http_error(spark):
     assert "secret" not in str(err.value)
 
 
-def test_geocode_then_observe(spark):
-    zips = spark.createDataFrame([("94801",), ("94801",), ("94804",)], "zip_code string")
-    out = geocode_weather_source(zips, lambda z: f"https://example.invalid/geo?zip={z}",
-                                 lambda la, lo: f"https://example.invalid/weather?lat={la}&lon={lo}",
-                                 fake_transport).collect()
-    assert sorted(r.zip_code for r in out) == ["94801", "94804"]
-    assert all(json.loads(r.body)["cod"] == 200 and len(r.extracted_at) == 26 for r in out)
+def logged_fetch(log):
+    """The made-up answers, with a line in ``log`` for every request."""
+
+    def transport(url, timeout):
+        with open(log, "a") as f:
+            f.write(url + "\n")
+        return fake_transport(url, timeout)
+
+    return lambda requests: rest_records_source(requests, transport, fail_on_error=False)
+
+
+def test_weather_is_fetched_once_landed_and_appended_once(spark, tmp_path):
+    zips = spark.createDataFrame([(" 94804",), ("94801-1234",), ("94801",), ("fail1",)], "zip_code string")
+    log, clock = tmp_path / "log", dt.datetime(2025, 3, 3, 8)
+    target, rejects = Target.at(str(tmp_path / "table")), Target.at(str(tmp_path / "rejects"))
+    for run in ("a", "b"):
+        fetch_current_weather(spark, zips, "https://example.invalid/geo?zip=%s", "https://example.invalid/weather?lat=%s&lon=%s",
+                              logged_fetch(log), target, rejects, str(tmp_path / run), clock)
+        # Both places share one observation, so it is requested once.
+        assert len(log.read_text().split()) == (4 if run == "a" else 8)
+    assert [(r.id, r.extracted_at) for r in target.read(spark).collect()] == [(1, clock)]
+    landed = spark.read.parquet(str(tmp_path / "a" / "polls")).collect()
+    assert {r.zip_code for r in landed} == {"94804", "94801", "fail1"} and {r.extracted_at for r in landed} == {"2025-03-03 08:00:00"}
+    assert {r.reason for r in rejects.read(spark).collect()} == {"http_status"}
+
+
+def test_failed_page_replaces_no_table(spark, tmp_path):
+    target = {"d": Target.at(str(tmp_path / "table"))}
+    good, bad = "https://example.invalid/a", "https://example.invalid/fail"
+    log = tmp_path / "log"
+
+    def load(run, *urls):
+        requests = spark.createDataFrame([("d", x) for x in urls], "dataset string, request_url string")
+        return fetch_open_data(spark, requests, logged_fetch(log), target, str(tmp_path / run)).collect()
+
+    assert load("one", good, good)[0].row_count == 2 and log.read_text().split() == [good]
+    with pytest.raises(OpenDataError):
+        load("two", good, bad)
+    assert target["d"].read(spark).count() == 2
+    found = {r.column_name: (r.column_type, r.row_count, r.filled_count) for r in describe_columns(spark, target).collect()}
+    assert found == {"sector": ("string", 2, 2), "n": ("bigint", 2, 1)}
+
+
+def test_recorded_responses_answer_like_the_network(spark):
+    known = spark.createDataFrame([("a", 200, "x"), ("b", 502, None)], "request_url string, http_status int, body string")
+    asked = spark.createDataFrame([("a",), ("b",), ("c",)], "request_url string")
+    assert {r.request_url: (r.http_status, r.body) for r in recorded_responses(known)(asked).collect()} == {
+        "a": (200, "x"), "b": (502, None), "c": (404, None)}
+
+
+def test_csv_files_keep_values_whole(spark, tmp_path):
+    # Invented records with everything that CSV has to quote.
+    odd = [{"k": 'a,"b"\nc\r\nd', "m": " x "}, {"k": "", "m": "\\"}, {"m": '\\"'}]
+    pages = spark.createDataFrame(
+        [(1, "d", "u", dt.datetime(2024, 1, 1), 200, "[]"), (2, "d", "u", dt.datetime(2024, 1, 2), 200, json.dumps(odd)),
+         (3, "e", "v", dt.datetime(2024, 1, 1), 200, '[{"z": 5}]'), (4, "f", "w", dt.datetime(2024, 1, 1), 500, "{}")],
+        "page_id long, dataset string, request_url string, fetched_at timestamp_ntz, http_status int, body string")
+    rows = open_data_to_csv(spark, pages, str(tmp_path / "csv"))
+    assert rows.columns == ["dataset", "k", "m", "z"]
+    assert sorted(map(tuple, rows.collect()), key=str) == sorted(
+        [("d", odd[0]["k"], " x ", None), ("d", None, "\\", None), ("d", None, '\\"', None), ("e", None, None, "5")], key=str)

@@ -6,6 +6,7 @@ import pytest
 
 from tests.oracle import assert_matches_sql, duckdb_rows
 from watershed.plans import lab
+from watershed.plans.profile import table_profile
 
 EXACT = [
     (lab.run_lab_parameter_summary, lab.LAB_PARAMETER_SUMMARY_SQL),
@@ -19,6 +20,8 @@ EXACT = [
     (lab.run_county_parameter_year_cube, lab.COUNTY_PARAMETER_YEAR_CUBE_SQL),
     (lab.run_county_sampling_coverage, lab.COUNTY_SAMPLING_COVERAGE_SQL),
     (lab.run_field_daily_profile, lab.FIELD_DAILY_PROFILE_SQL),
+    (lab.run_lab_yearly_trends, lab.LAB_YEARLY_TRENDS_SQL),
+    (lab.run_lab_samples_with_field_conditions, lab.LAB_SAMPLES_WITH_FIELD_CONDITIONS_SQL),
 ]
 
 
@@ -70,3 +73,13 @@ def test_latest_result_tie_break(spark):
                                      "sample_code string, result string")
     out = [tuple(r) for r in lab.lab_latest_result(df).collect()]
     assert len(out) == 1 and out[0][3] == "B" and out[0][4] is None
+
+
+def test_profile_matches_exact_counts(spark):
+    rows = [(None, "", 1.5), (None, "  ", 1.5), (None, None, None), (None, "a", -2.0), (None, "A", 0.0)]
+    table = spark.createDataFrame(rows, "none int, text string, number double")
+    assert [tuple(r) for r in table_profile(table, "t").collect()] == [
+        ("t", "none", 5, 5, 0, 0), ("t", "text", 5, 1, 2, 4), ("t", "number", 5, 1, 0, 3)]
+    assert [tuple(r)[2:] for r in table_profile(table.limit(0), "t").collect()] == [(0, 0, 0, 0)] * 3
+    many = table_profile(spark.range(100_000), "t").first()
+    assert abs(many.approx_distinct - 100_000) < 5_000

@@ -10,6 +10,7 @@ from watershed.plans import consumption, utility, weather
 
 EXACT = [
     (weather.run_weather_daily_summary, weather.WEATHER_DAILY_SUMMARY_SQL),
+    (weather.run_weather_dry_spells, weather.WEATHER_DRY_SPELLS_SQL),
     (weather.run_weather_history_missing_hours, weather.WEATHER_HISTORY_MISSING_HOURS_SQL),
     (weather.run_weather_history_duplicates, weather.WEATHER_HISTORY_DUPLICATES_SQL),
     (weather.run_weather_temp_anomalies, weather.WEATHER_TEMP_ANOMALIES_SQL),

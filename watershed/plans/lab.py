@@ -290,6 +290,85 @@ def field_daily_profile(field: DataFrame) -> DataFrame:
 # ------------------------------------------------------- query entry points
 
 
+def lab_yearly_trends(lab: DataFrame) -> DataFrame:
+    """Whether yearly median results rise or fall, per station, analyte and unit.
+
+    The Mann-Kendall score ``s`` counts rising minus falling pairs of
+    years, ``z`` standardises it with a correction for equal values, and
+    ``slope`` is Sen's: the median change per year over all pairs. Results
+    shrink to one value a year in partial aggregates; pairs are formed
+    among a group's years only, whose number does not grow with the data.
+    """
+    rows = lab.distinct().select(
+        "station_id", analyte_key("parameter").alias("parameter"), analyte_key("units").alias("units"),
+        F.year(sample_time()).alias("year"), numeric_result().alias("value"),
+    ).where(F.col("year").isNotNull() & F.col("value").isNotNull())
+    group = ("station_id", "parameter", "units")
+    yearly = rows.groupBy(*group, "year").agg(F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY value)").alias("value"))
+    series = yearly.groupBy(*group).agg(F.collect_list(F.struct("year", "value")).alias("series")).where(F.size("series") > 1)
+
+    def later(a: Column) -> Column:
+        return F.transform(F.filter("series", lambda b: b["year"] > a["year"]), lambda b: F.struct(
+            F.when(b["value"] > a["value"], 1).when(b["value"] < a["value"], -1).otherwise(0).alias("sign"),
+            ((b["value"] - a["value"]) / (b["year"] - a["year"])).alias("slope")))
+
+    def spread(n: Column) -> Column:
+        return n * (n - 1) * (2 * n + 5)
+
+    pairs = series.withColumn("pairs", F.flatten(F.transform("series", later)))
+    values = F.col("series.value")
+    ties = F.transform(F.array_distinct(values), lambda v: spread(F.size(F.filter(values, lambda x: x == v)).cast("long")))
+    scored = pairs.select(
+        *group, F.size("series").cast("long").alias("years"),
+        F.aggregate("pairs.sign", F.lit(0).cast("long"), lambda total, x: total + x).alias("s"),
+        F.aggregate(ties, F.lit(0).cast("long"), lambda total, x: total + x).alias("ties"),
+        F.array_sort("pairs.slope").alias("slopes"))
+    variance = (spread(F.col("years")) - F.col("ties")) / 18
+    half = F.size("slopes") / 2
+    return scored.select(
+        *group, "years", "s",
+        F.when(F.col("s") == 0, 0.0).otherwise((F.col("s") - F.signum("s")) / F.sqrt(variance)).alias("z"),
+        ((F.element_at("slopes", F.ceil(half).cast("int")) + F.element_at("slopes", F.floor(half + 1).cast("int"))) / 2).alias("slope"))
+
+
+def _field_conditions(field: DataFrame) -> DataFrame:
+    """Mean water temperature and pH of each station and time, each with its time."""
+    kind = analyte_key("parameter")
+    readings = field.where(F.col("fdr_result").isNotNull() & kind.isin("watertemperature", "ph")).distinct().select(
+        "station_id", sample_time().alias("at"), kind.alias("kind"), "fdr_result").where(F.col("at").isNotNull())
+    means = readings.groupBy("station_id", "at").agg(
+        F.avg(F.when(F.col("kind") == "watertemperature", F.col("fdr_result"))).alias("temperature"),
+        F.avg(F.when(F.col("kind") == "ph", F.col("fdr_result"))).alias("ph"))
+    return means.select("station_id", "at", *[
+        F.when(F.col(c).isNotNull(), F.struct("at", F.col(c).alias("value"))).alias(c) for c in ("temperature", "ph")])
+
+
+def lab_samples_with_field_conditions(lab: DataFrame, field: DataFrame) -> DataFrame:
+    """Every laboratory sample with the latest field temperature and pH up to its time.
+
+    Samples and readings are lined up within one station's day. What a day
+    starts with comes from a second, much smaller line-up of whole days,
+    so a station that holds much of the data is still split by day.
+    """
+    samples = lab.select("station_id", "sample_code", sample_time().alias("at")).where(F.col("at").isNotNull()).distinct()
+    line = samples.withColumn("sample", F.lit(True)).unionByName(
+        _field_conditions(field), allowMissingColumns=True).withColumn("day", F.to_date("at"))
+    kinds = ("temperature", "ph")
+    before = Window.partitionBy("station_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    opening = line.groupBy("station_id", "day").agg(*[F.max(c).alias(c) for c in kinds]).select(
+        "station_id", "day", *[F.last(c, ignorenulls=True).over(before).alias(f"earlier_{c}") for c in kinds])
+    # Ordering by time alone lets a reading count for samples taken at the same moment.
+    so_far = Window.partitionBy("station_id", "day").orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    known = line.select("station_id", "day", "sample_code", "at", "sample",
+                        *[F.last(c, ignorenulls=True).over(so_far).alias(c) for c in kinds]).where("sample")
+    both = known.join(opening, ["station_id", "day"], "left")
+    temperature, ph = (F.coalesce(c, f"earlier_{c}") for c in kinds)
+    return both.select(
+        "station_id", "sample_code", F.col("at").alias("sample_date"),
+        temperature["at"].alias("temperature_date"), temperature["value"].alias("water_temperature"),
+        ph["at"].alias("ph_date"), ph["value"].alias("ph"))
+
+
 def _lab(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_raw(spark, data_dir, "wq_lab_results")
 
@@ -342,6 +421,14 @@ def run_lab_result_quantiles_approx(spark: SparkSession, data_dir: str) -> DataF
     return lab_result_quantiles_approx(_lab(spark, data_dir))
 
 
+def run_lab_yearly_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lab_yearly_trends(_lab(spark, data_dir))
+
+
+def run_lab_samples_with_field_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lab_samples_with_field_conditions(_lab(spark, data_dir), read_raw(spark, data_dir, "wq_field_results"))
+
+
 def run_field_daily_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return field_daily_profile(read_raw(spark, data_dir, "wq_field_results"))
 
@@ -467,3 +554,34 @@ FROM (SELECT DISTINCT * FROM wq_field_results)
 WHERE fdr_result IS NOT NULL AND sample_date IS NOT NULL
 GROUP BY 1, 2, 3, 4
 """
+
+LAB_YEARLY_TRENDS_SQL = f"""
+WITH yearly AS (
+  SELECT station_id, lower(trim(parameter)) AS parameter, lower(trim(units)) AS units,
+         year({_TS.format(c="sample_date")}) AS year, quantile_disc({_NUM}, 0.5) AS value
+  FROM (SELECT DISTINCT * FROM wq_lab_results)
+  WHERE {_TS.format(c="sample_date")} IS NOT NULL AND {_NUM} IS NOT NULL GROUP BY 1, 2, 3, 4),
+ties AS (SELECT station_id, parameter, units, sum(t)::BIGINT AS years, sum(t * (t - 1) * (2 * t + 5)) AS tied
+         FROM (SELECT station_id, parameter, units, value, count(*) AS t FROM yearly GROUP BY ALL) GROUP BY 1, 2, 3),
+pairs AS (SELECT a.station_id, a.parameter, a.units, sum(sign(b.value - a.value))::BIGINT AS s,
+                 median((b.value - a.value) / (b.year - a.year)) AS slope
+          FROM yearly a JOIN yearly b ON a.station_id = b.station_id AND a.parameter = b.parameter
+               AND a.units IS NOT DISTINCT FROM b.units AND b.year > a.year GROUP BY 1, 2, 3)
+SELECT p.station_id, p.parameter, p.units, years, s,
+       CASE WHEN s = 0 THEN 0.0 ELSE (s - sign(s)) / sqrt((years * (years - 1) * (2 * years + 5) - tied) / 18.0) END AS z, slope
+FROM pairs p JOIN ties t ON p.station_id = t.station_id AND p.parameter = t.parameter AND p.units IS NOT DISTINCT FROM t.units
+"""
+
+LAB_SAMPLES_WITH_FIELD_CONDITIONS_SQL = f"""
+WITH samples AS (SELECT DISTINCT station_id, sample_code, {_TS.format(c="sample_date")} AS sample_date
+                 FROM wq_lab_results WHERE {_TS.format(c="sample_date")} IS NOT NULL),
+readings AS (SELECT station_id, lower(trim(parameter)) AS kind, {_TS.format(c="sample_date")} AS read_at, avg(fdr_result) AS value
+             FROM (SELECT DISTINCT * FROM wq_field_results) WHERE fdr_result IS NOT NULL GROUP BY 1, 2, 3)
+SELECT s.station_id, s.sample_code, s.sample_date, t.read_at AS temperature_date, t.value AS water_temperature,
+       p.read_at AS ph_date, p.value AS ph
+FROM samples s
+ASOF LEFT JOIN (SELECT * FROM readings WHERE kind = 'watertemperature' AND read_at IS NOT NULL) t
+  ON s.station_id = t.station_id AND s.sample_date >= t.read_at
+ASOF LEFT JOIN (SELECT * FROM readings WHERE kind = 'ph' AND read_at IS NOT NULL) p
+  ON s.station_id = p.station_id AND s.sample_date >= p.read_at
+"""

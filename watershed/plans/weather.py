@@ -49,6 +49,27 @@ def weather_daily_summary(history: DataFrame) -> DataFrame:
     )
 
 
+def weather_dry_spells(history: DataFrame) -> DataFrame:
+    """Dry days, unbroken runs of them and the longest run per location.
+
+    A day is dry when no rain was measured; a wet day or a date without
+    rows ends a run. Only days are numbered within a location, so the
+    window stays small however many hourly rows there are.
+    """
+    days = weather_daily_summary(history).select(*LOCATION, "local_date", (F.col("rain_1h_total") == 0).alias("dry"))
+    number = F.row_number().over(Window.partitionBy(*LOCATION, "dry").orderBy("local_date"))
+    # Dates of one run lie equally far ahead of their numbers.
+    runs = days.withColumn("run", F.date_sub("local_date", number)).groupBy(*LOCATION, "dry", "run").agg(
+        F.count("*").alias("days"), F.min("local_date").alias("start"))
+    longest = F.min(F.when(F.col("dry"), F.struct((-F.col("days")).alias("days"), "start")))
+    return runs.groupBy(*LOCATION).agg(
+        F.coalesce(F.sum(F.when(F.col("dry"), F.col("days"))), F.lit(0)).alias("dry_days"),
+        F.count_if("dry").alias("spells"),
+        F.coalesce(-longest["days"], F.lit(0)).alias("longest_days"),
+        longest["start"].alias("longest_start"),
+    )
+
+
 def weather_history_missing_hours(history: DataFrame) -> DataFrame:
     """Hours missing between each location's first and last reported hour."""
     per = history.groupBy(*LOCATION).agg(
@@ -269,6 +290,10 @@ def run_weather_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return weather_daily_summary(_history(spark, data_dir))
 
 
+def run_weather_dry_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    return weather_dry_spells(_history(spark, data_dir))
+
+
 def run_weather_history_missing_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     return weather_history_missing_hours(_history(spark, data_dir))
 
@@ -322,6 +347,18 @@ SELECT lat, lon, CAST({_LOCAL} AS DATE) AS local_date, count(DISTINCT dt) AS hou
 FROM (SELECT DISTINCT * FROM weather_history) GROUP BY 1, 2, 3
 """
 
+WEATHER_DRY_SPELLS_SQL = f"""
+WITH days AS (SELECT lat, lon, local_date, rain_1h_total = 0 AS dry FROM ({WEATHER_DAILY_SUMMARY_SQL})),
+marked AS (SELECT *, dry AND lag(local_date) OVER w IS DISTINCT FROM local_date - 1 AS opens
+           FROM days WHERE dry WINDOW w AS (PARTITION BY lat, lon ORDER BY local_date)),
+spells AS (SELECT lat, lon, number, count(*) AS days, min(local_date) AS start
+           FROM (SELECT *, sum(opens::INT) OVER (PARTITION BY lat, lon ORDER BY local_date) AS number FROM marked)
+           GROUP BY 1, 2, 3)
+SELECT lat, lon, coalesce(sum(days), 0)::BIGINT AS dry_days, count(days) AS spells,
+       coalesce(max(days), 0) AS longest_days, arg_min(start, (-days, start)) AS longest_start
+FROM (SELECT DISTINCT lat, lon FROM days) LEFT JOIN spells USING (lat, lon) GROUP BY 1, 2
+"""
+
 WEATHER_HISTORY_MISSING_HOURS_SQL = """
 SELECT lat, lon, CAST(to_timestamp(min(dt)) AT TIME ZONE 'UTC' AS TIMESTAMP) AS first_hour,
        CAST(to_timestamp(max(dt)) AT TIME ZONE 'UTC' AS TIMESTAMP) AS last_hour,

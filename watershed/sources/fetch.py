@@ -1,4 +1,4 @@
-"""HTTP fetches run on executors: open-data pages and current weather.
+"""HTTP fetches run on executors, and their replay from recorded responses.
 
 The transport is injected: a function ``(url, timeout) -> (status, body)``.
 The default uses the standard library; tests pass one that serves
@@ -17,11 +17,13 @@ import urllib.request
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType, TimestampNTZType
 
 Transport = Callable[[str, float], tuple[int, str]]
+#: Adds ``http_status``, ``body`` and ``fetched_at`` to a table of requests.
+Fetch = Callable[[DataFrame], DataFrame]
 
 OPEN_DATA_TIMEOUT = 10.0
 WEATHER_TIMEOUT = 5.0
@@ -79,23 +81,25 @@ def rest_records_source(requests: DataFrame, transport: Transport = urllib_trans
     return requests.mapInPandas(_fetcher(transport, timeout, fail_on_error), schema)
 
 
-def geocode_weather_source(zips: DataFrame, geocode_url: Callable[[str], str],
-                           weather_url: Callable[[float, float], str],
-                           transport: Transport = urllib_transport,
-                           timeout: float = WEATHER_TIMEOUT) -> DataFrame:
-    """Coordinates for each distinct ZIP code, then the current observation
-    there, stamped with the extraction time as text.
+def recorded_responses(responses: DataFrame) -> Fetch:
+    """Answer requests from recorded responses instead of the network.
 
-    Returns ``zip_code``, ``extracted_at``, ``http_status`` and ``body``:
-    the landed-poll layout the five-minute load reads.
+    ``responses`` holds ``request_url``, ``http_status`` and ``body``, one
+    row for each URL, so that a past run can be repeated. A URL that was
+    not recorded answers 404.
     """
-    distinct = zips.select("zip_code").distinct()
-    to_geo = F.udf(geocode_url, "string")
-    geo = rest_records_source(distinct.withColumn("request_url", to_geo("zip_code")), transport, timeout)
-    coords = F.from_json("body", "lat double, lon double")
-    located = geo.select("zip_code", coords["lat"].alias("lat"), coords["lon"].alias("lon"))
-    to_weather = F.udf(weather_url, "string")
-    obs = rest_records_source(
-        located.withColumn("request_url", to_weather("lat", "lon")), transport, timeout)
-    stamp = F.date_format("fetched_at", "yyyy-MM-dd HH:mm:ss.SSSSSS")
-    return obs.select("zip_code", stamp.alias("extracted_at"), "http_status", "body")
+    known = responses.select("request_url", "http_status", "body", F.lit(True).alias("_known"))
+
+    def fetch(requests: DataFrame) -> DataFrame:
+        return requests.join(known, "request_url", "left").withColumns({
+            "http_status": F.when(F.col("_known"), F.col("http_status")).otherwise(404),
+            "fetched_at": F.localtimestamp(),
+        }).drop("_known")
+
+    return fetch
+
+
+def clock_text(c: Column | str) -> Column:
+    """A wall-clock time as text, with its fraction only when there is one."""
+    fraction = F.date_format(c, "SSSSSS")
+    return F.concat(F.date_format(c, "yyyy-MM-dd HH:mm:ss"), F.when(fraction == "000000", "").otherwise(F.concat(F.lit("."), fraction)))

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from watershed.session import read_raw
-from watershed.sources.open_data import json_records_to_rows
+from watershed.session import new_run_dir, read_raw
+from watershed.sources.open_data import json_records_to_rows, open_data_to_csv
 from watershed.sources.weather_docs import json_document_to_row
 
 
@@ -17,3 +17,8 @@ def run_json_records_to_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_json_document_to_row(spark: SparkSession, data_dir: str) -> DataFrame:
     """One keyed row per valid current-weather response."""
     return json_document_to_row(read_raw(spark, data_dir, "weather_polls"))
+
+
+def run_open_data_to_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records of every open-data source, as its CSV files hold them."""
+    return open_data_to_csv(spark, read_raw(spark, data_dir, "open_data_pages"), new_run_dir(spark, "open_data_to_csv"))
