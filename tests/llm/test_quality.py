@@ -104,3 +104,12 @@ def test_pipeline_keeps_clean_documents(spark, sf0001):
 def test_pipeline_over_odd_tables(spark, data_root, odd_dir):
     if os.path.isdir(odd_dir):
         assert corpus_pipeline.run(spark, odd_dir).count() > 0
+
+
+def test_copies_and_missing_texts_do_not_enlarge_the_training_sample(documents, monkeypatch):
+    # Invented texts: one of them makes up most of the rows.
+    rows = [(i, "the same words over and over") for i in range(500)] + [(500 + i, None) for i in range(500)]
+    rows += [(1000 + i, f"text number {i} of a small test") for i in range(20)]
+    seen, train = [], quality_model.train_scorer
+    monkeypatch.setattr(quality_model, "train_scorer", lambda rows: seen.append(len(rows)) or train(rows))
+    assert quality_model.score_quality(documents(rows)).count() == 1020 and seen == [21]

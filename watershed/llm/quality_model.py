@@ -118,8 +118,9 @@ def score_quality(docs: DataFrame, sample: int = SAMPLE) -> DataFrame:
     ``weak_label`` is what the rules say together, ``score`` what the
     linear model says (both 0 to 1), and ``kept`` is a score of at least
     a half. Vote patterns are counted over all documents; there are at
-    most 3^5 of them. The model is trained on about ``sample`` documents,
-    chosen by a hash of their text. On a null or very short text all
+    most 3^5 of them. The model is trained on at most about ``sample``
+    different texts, chosen by a hash of the text, so neither copies nor
+    null texts enlarge that sample. On a null or very short text all
     rules abstain; without documents the result is empty.
     """
 
@@ -143,7 +144,8 @@ def score_quality(docs: DataFrame, sample: int = SAMPLE) -> DataFrame:
                 pa.array([x[1].astype("<f4").tobytes() for x in found], pa.binary()),
                 pa.array([labels[votes(x)] for x in texts], pa.float64())], ["used", "value", "label"])
 
-    chosen = docs.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int(min(1.0, sample / total) * (1 << 30))).select("text")
+    dice = F.pmod(F.xxhash64("text"), F.lit(1 << 30))
+    chosen = docs.where(F.col("text").isNotNull() & (dice < int(min(1.0, sample / total) * (1 << 30)))).select("text").distinct()
     rows = chosen.mapInArrow(describe, "used binary, value binary, label double").collect()
     weights = train_scorer(sorted(
         ((np.frombuffer(r.used, "<u4").astype(np.int64), np.frombuffer(r.value, "<f4").astype(float), r.label) for r in rows),
