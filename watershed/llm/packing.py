@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from watershed.llm.tokens import piece_encoder, tokenizer_path
+from watershed.llm.tokens import MAX_PIECES, piece_encoder, tokenizer_path
 from watershed.session import read_raw
 
 TOKENIZER = "word_bpe_49k.json"
@@ -25,6 +25,8 @@ END_ID = 2
 SEQUENCE = 4096
 #: Documents in a group, on average.
 GROUP = 2048
+#: Encoded pieces that a worker keeps; it holds them through the jobs that follow.
+KEPT_PIECES = 150_000
 PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long")
 
 #: A run of a document's tokens: index of the document, first token, length.
@@ -109,15 +111,16 @@ def pack_lengths(lengths: list[int], capacity: int = SEQUENCE) -> list[list[Piec
     return full + [b for b, r in zip(bins, room) if b and not r] + _close([b for b, r in zip(bins, room) if b and r], capacity)
 
 
-def token_ids(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
+def token_ids(docs: DataFrame, tokenizer: str, end_id: int, kept: int = MAX_PIECES) -> DataFrame:
     """``doc_id`` and ``ids``: the text's token ids and the end id, as little-endian unsigned 32-bit integers.
 
-    A null text counts as empty and gives the end id alone.
+    A null text counts as empty and gives the end id alone. Each worker
+    remembers up to about ``kept`` encoded pieces, which changes no id.
     """
     end = np.array([end_id], "<u4").tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = piece_encoder(tokenizer)
+        encoder = piece_encoder(tokenizer, kept)
         for batch in batches:
             for some in (batch.slice(i, 512) for i in range(0, batch.num_rows, 512)):
                 ids = [x + end for x in encoder.encode([x or "" for x in some.column("text").to_pylist()])]
@@ -151,7 +154,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = END_ID, capaci
         names = [x.split()[0] for x in PIECES.split(", ")]
         return pa.table([pa.array(x, pa.int64()) for x in zip(*rows)], names)
 
-    ids = token_ids(docs, tokenizer, end_id)
+    ids = token_ids(docs, tokenizer, end_id, KEPT_PIECES)
     dealt = ids.withColumn("part", F.pmod(F.xxhash64("doc_id", F.lit(7)), F.lit(groups)))
     return dealt.groupBy("part").applyInArrow(pack, PIECES)
 

@@ -24,7 +24,7 @@ from tokenizers import Tokenizer
 _OTHER = re.compile("[^\n -~¡-įı-ɏ]")
 #: A word of letters and the marks after it; an apostrophe may belong to either.
 WORD = re.compile("([A-Za-zÀ-ÖØ-öø-įı-ƺ]+)([!-&(-/:-@[-`{-~]*)")
-#: Pieces kept by one worker.
+#: Pieces kept by one worker, unless its caller asks for fewer.
 MAX_PIECES = 800_000
 
 
@@ -85,7 +85,8 @@ class Remembered(dict):
 class PieceEncoder:
     """Token ids of texts, as little-endian unsigned 32-bit integers."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, kept: int = MAX_PIECES):
+        self.kept = kept
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
@@ -138,11 +139,9 @@ class PieceEncoder:
 
     def _encode_some(self, texts: list[str]) -> list[bytes]:
         cut = [self.pieces(x) if x else [] for x in texts]
-        if len(self.known) > MAX_PIECES:
-            self.known.clear()
         known = self.known
         for memory in (known, self.parts):
-            if len(memory) > MAX_PIECES:
+            if len(memory) > self.kept:
                 memory.clear()
         look = known.__getitem__
         whole = self._library([x for x, c in zip(texts, cut) if c is None])
@@ -156,6 +155,6 @@ class PieceEncoder:
 
 
 @lru_cache(maxsize=2)
-def piece_encoder(path: str) -> PieceEncoder:
-    """The worker's own encoder for a tokenizer file; its pieces outlive a task."""
-    return PieceEncoder(path)
+def piece_encoder(path: str, kept: int = MAX_PIECES) -> PieceEncoder:
+    """The worker's own encoder for a tokenizer file; its pieces, about ``kept`` at most, outlive a task."""
+    return PieceEncoder(path, kept)
