@@ -50,6 +50,30 @@ def test_passages_of_earlier_documents_are_cut(documents, odd_texts, block):
     assert all(r.text == dict(rows)[r.doc_id] for r in found if not r.n_removed)
 
 
+def test_windows_are_compared_by_their_words():
+    words, others = b"a b c d e f g".split(), b"x a b c d Z f g".split()
+    at = np.array([0, 1, 2, 3, 4, 5])
+    found = substring_dedup.same_words(words, at, others, at + 1, 2)
+    assert found.tolist() == [True, True, True, False, False, True]
+    assert substring_dedup.same_words(words, at[:0], others, at[:0], 2).tolist() == []
+
+
+@pytest.mark.parametrize("block", [2048, 7])
+def test_equal_hashes_of_different_words_remove_nothing(documents, monkeypatch, block):
+    class Colliding(substring_dedup._Edges):
+        """Edges with hashes of four bits, so that different windows share them."""
+
+        def __init__(self, table, window):
+            super().__init__(table, window)
+            self.hash = self.hash >> np.uint64(60) << np.uint64(60)
+
+    monkeypatch.setattr(substring_dedup, "_Edges", Colliding)
+    rng = random.Random(5)
+    rows = [(i, " ".join(f"{w}{i}" for w in invented(rng, 40))) for i in range(40)]
+    found = substring_dedup.remove_repeated_passages(documents(rows), block=block).collect()
+    assert len(found) == 40 and all(r.n_removed == 0 for r in found)
+
+
 def test_no_documents_have_no_passages(documents):
     assert substring_dedup.remove_repeated_passages(documents([])).count() == 0
     assert simhash.near_duplicates(documents([])).count() == 0

@@ -3,9 +3,10 @@
 Thirteen consecutive words are an edge of a De Bruijn graph over the
 corpus. Documents lie in blocks of neighbouring ids; each block sends the
 distinct hashes of its edges, packed, to the buckets that join them with
-those of all other blocks, and learns which of them start in an earlier
-block. Neighbouring repeated edges compact into paths, and a path's words
-are the passage to remove.
+those of all other blocks, and learns which earlier block had them last.
+Neighbouring repeated edges compact into paths. A path's words travel to
+that block, which compares them with the words at its own coordinates, so
+equal hashes alone remove nothing.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
@@ -47,9 +49,10 @@ class _Edges:
         texts = table.column("text").to_pylist()
         self.order = sorted(range(len(texts)), key=lambda i: (self.ids[i] is not None, self.ids[i] or 0))
         self.words = [(texts[i] or "").encode().split() for i in self.order]
+        self.flat = list(chain.from_iterable(self.words))
         sizes = np.array([len(x) for x in self.words], np.int64)
         self.ends = np.cumsum(sizes)
-        hashes = np.fromiter(map(xxhash.xxh64_intdigest, chain.from_iterable(self.words)), np.uint64, int(sizes.sum()))
+        hashes = np.fromiter(map(xxhash.xxh64_intdigest, self.flat), np.uint64, int(sizes.sum()))
         owner = np.repeat(np.arange(len(sizes)), sizes)
         count = max(0, len(hashes) - window + 1)
         mixed = np.zeros(count, np.uint64)
@@ -62,6 +65,38 @@ class _Edges:
         self.at, self.hash, self.owner = np.flatnonzero(inside), mixed[inside], owner[:count][inside]
 
 
+def _runs(*coordinates: np.ndarray, steps: tuple[int, ...]) -> list[tuple[int, int]]:
+    """First and end index of the stretches in which each coordinate moves by its step."""
+    size = len(coordinates[0])
+    breaks = np.zeros(max(0, size - 1), bool)
+    for x, step in zip(coordinates, steps):
+        breaks |= np.diff(x) != step
+    cuts = [0, *(np.flatnonzero(breaks) + 1).tolist(), size]
+    return list(zip(cuts, cuts[1:])) if size else []
+
+
+def same_words(words: list[bytes], at: np.ndarray, others: list[bytes], place: np.ndarray, window: int) -> np.ndarray:
+    """Whether the windows at ``at`` in ``words`` equal those at ``place`` in ``others``.
+
+    Windows that follow each other on both sides are compared as one path.
+    """
+    same = np.ones(len(at), bool)
+    for begin, end in _runs(at, place, steps=(1, 1)):
+        a, b, size = int(at[begin]), int(place[begin]), end - begin + window - 1
+        if words[a : a + size] != others[b : b + size]:
+            same[begin:end] = [words[a + i : a + i + window] == others[b + i : b + i + window] for i in range(end - begin)]
+    return same
+
+
+def _known(flags: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Which of a block's distinct edges an earlier block has, and the last such block of each."""
+    flags = flags.sort_by("bucket")
+    bits = [np.unpackbits(np.frombuffer(x, np.uint8), count=n).astype(bool)
+            for x, n in zip(flags.column("earlier").to_pylist(), flags.column("size").to_pylist())]
+    last = np.frombuffer(b"".join(x or b"" for x in flags.column("last").to_pylist()), "<i4")
+    return np.concatenate([*bits, np.zeros(0, bool)]), last
+
+
 def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, block: int = BLOCK) -> DataFrame:
     """Cut every word in a window of words that also starts in a document with a smaller ``doc_id``.
 
@@ -73,7 +108,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, block: int =
     whole. Rows with one and the same ``doc_id`` do not repeat each other.
 
     A window that most documents share is sent once by each block, so no
-    task receives a row for each occurrence.
+    task receives a row for each occurrence. Its words go to the last block
+    that had it, not to the first, so each block compares a window once.
     """
     kept = docs.drop("n_words", "n_removed", "kept_sha256")
     placed, blocks = with_id_range(kept, "_block", block)
@@ -94,20 +130,47 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, block: int =
         ranked = values[rank]
         earlier = np.zeros(len(values), bool)
         earlier[rank[1:]] = ranked[1:] == ranked[:-1]
+        last = np.repeat(table.column("_block").to_numpy().astype("<i4"), [len(x) for x in parts])
+        last[rank[1:]] = last[rank[:-1]]
         cuts = np.cumsum([len(x) for x in parts])[:-1]
         flags = [np.packbits(x).tobytes() for x in np.split(earlier, cuts)]
+        blocks = [x[own].tobytes() for x, own in zip(np.split(last, cuts), np.split(earlier, cuts))]
         return pa.table({"_block": table.column("_block"), "bucket": table.column("bucket"), "size": pa.array([len(x) for x in parts], pa.int64()),
-                         "earlier": pa.array(flags, pa.binary())})
+                         "earlier": pa.array(flags, pa.binary()), "last": pa.array(blocks, pa.binary())})
+
+    def paths(key: tuple[pa.Scalar, ...], table: pa.Table, flags: pa.Table) -> pa.Table:
+        own = _Edges(table, window)
+        earlier, last = _known(flags)
+        at = own.at[np.unique(own.hash, return_index=True)[1][earlier]]
+        order = np.argsort(at)
+        at, last = at[order], last[order]
+        runs = _runs(at, last, steps=(1, 0))
+        texts = [b" ".join(own.flat[at[a] : at[b - 1] + window]).decode() for a, b in runs]
+        return pa.table({"_block": pa.array([int(last[a]) for a, _ in runs], pa.int32()), "doc_id": pa.array([key[0].as_py()] * len(runs), pa.int64()),
+                         "text": pa.array(texts, pa.string())})
+
+    def differ(key: tuple[pa.Scalar, ...], table: pa.Table, sent: pa.Table) -> pa.Table:
+        own, theirs = _Edges(table, window), _Edges(sent, window)
+        distinct, first = np.unique(own.hash, return_index=True)
+        place = own.at[first[np.searchsorted(distinct, theirs.hash)]] if len(theirs.hash) else theirs.at
+        wrong = ~same_words(theirs.flat, theirs.at, own.flat, place, window)
+        senders = theirs.ids[theirs.order][theirs.owner[wrong]].astype(np.int64)
+        found = [(int(x), theirs.hash[wrong][senders == x]) for x in np.unique(senders)]
+        return pa.table({"_block": pa.array([x for x, _ in found], pa.int32()), "bucket": pa.array([-1] * len(found), pa.int64()),
+                         "size": pa.array([len(x) for _, x in found], pa.int64()), "earlier": pa.array([x.tobytes() for _, x in found], pa.binary())})
 
     def cut(key: tuple[pa.Scalar, ...], table: pa.Table, flags: pa.Table) -> pa.Table:
         own = _Edges(table, window)
-        _, first, place = np.unique(own.hash, return_index=True, return_inverse=True)
-        flags = flags.sort_by("bucket")
-        bits = [np.unpackbits(np.frombuffer(x, np.uint8), count=n).astype(bool)
-                for x, n in zip(flags.column("earlier").to_pylist(), flags.column("size").to_pylist())]
+        distinct, first, place = np.unique(own.hash, return_index=True, return_inverse=True)
+        wrong = pc.less(flags.column("bucket"), 0)
+        earlier, _ = _known(flags.filter(pc.invert(wrong)))
+        # Edges whose words turned out to differ from those of the earlier block.
+        for x in flags.filter(wrong).column("earlier").to_pylist():
+            earlier &= ~np.isin(distinct, np.frombuffer(x, np.uint64))
         ids = own.ids[own.order] if len(own.order) else own.ids
         source = own.owner[first][place]
-        repeated = np.concatenate([*bits, np.zeros(0, bool)])[place] | (ids[source] != ids[own.owner])
+        repeated = earlier[place] | (ids[source] != ids[own.owner])
+        repeated[repeated] = same_words(own.flat, own.at[repeated], own.flat, own.at[first][place][repeated], window)
         # Overlapping repeated edges become one path of words.
         steps = np.zeros(int(own.ends[-1]) + 1 if len(own.ends) else 1, np.int64)
         np.add.at(steps, own.at[repeated], 1)
@@ -130,9 +193,14 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, block: int =
         return table
 
     sent = placed.groupBy("_block").applyInArrow(edges, "bucket long, _block int, edges binary")
-    known = sent.groupBy("bucket").applyInArrow(join, "_block int, bucket long, size long, earlier binary")
+    flags = "_block int, bucket long, size long, earlier binary"
+    known = sent.groupBy("bucket").applyInArrow(join, f"{flags}, last binary")
+    by_block = placed.groupBy("_block")
+    spans = by_block.cogroup(known.groupBy("_block")).applyInArrow(paths, "_block int, doc_id long, text string")
+    wrong = by_block.cogroup(spans.groupBy("_block")).applyInArrow(differ, flags)
+    judged = known.drop("last").unionByName(wrong).withColumn("last", F.lit(None).cast("binary"))
     schema = kept.withColumns({"n_words": F.lit(0).cast("long"), "n_removed": F.lit(0).cast("long"), "kept_sha256": F.lit("")}).schema
-    return placed.groupBy("_block").cogroup(known.groupBy("_block")).applyInArrow(cut, schema)
+    return by_block.cogroup(judged.groupBy("_block")).applyInArrow(cut, schema)
 
 
 def run_substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
