@@ -67,6 +67,13 @@ def test_rules_get_their_accuracies():
     assert labels["22210"] > 0.9 > 0.1 > labels["11120"]
 
 
+def test_repetition_counts_in_the_whole_text():
+    # Invented text: varied words at first, then the same three for long.
+    varied = " ".join(f"word{i}" for i in range(400))
+    assert quality_model.votes(varied)[3] == "2"
+    assert quality_model.votes(varied + " over and again" * 2000)[3] == "1"
+
+
 def test_quality_of_odd_texts(documents, odd_texts):
     assert quality_model.score_quality(documents(list(enumerate(odd_texts)))).count() == len(odd_texts)
     assert quality_model.score_quality(documents([])).count() == 0

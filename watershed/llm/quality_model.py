@@ -23,6 +23,8 @@ from watershed.session import read_raw
 SAMPLE = 6000
 BITS = 16
 EPOCHS = 6
+#: Words among which repetition is measured; longer stretches repeat more by nature.
+VOCABULARY_WORDS = 400
 GOOD, BAD, ABSTAIN = 2, 1, 0
 _LOWER = bytes(range(97, 123))
 _UPPER = bytes(range(65, 91))
@@ -47,11 +49,12 @@ def votes(text: str | None) -> str:
     lower = size - len(raw.translate(None, _LOWER))
     same = sum(map(bytes.__eq__, words, words[1:]))
     bare = sum(not x.translate(None, _MARKS) for x in words)
+    different = sum(len(set(words[i : i + VOCABULARY_WORDS])) for i in range(0, n, VOCABULARY_WORDS))
     return "".join(map(str, (
         judge(marks / size, 0.005, 0.04),
         judge(same / n, 0.02, 0.2),
         judge(upper / (upper + lower + 1), 0.15, 0.5),
-        judge(1 - len(set(words[:400])) / min(n, 400), 0.45, 0.7),
+        judge(1 - different / n, 0.45, 0.7),
         judge(bare / n, 0.05, 0.3),
     )))
 
