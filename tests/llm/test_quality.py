@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import random
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from watershed.llm import chat, host_rules, language, quality_model
 from watershed.session import read_raw
@@ -29,6 +31,15 @@ def test_language_of_odd_texts(documents, odd_texts):
     assert language.identify_language(documents(rows), {}).where("lang_pred != 'und'").count() == 0
 
 
+def test_texts_of_an_unlabelled_language_are_rejected(spark, sf001):
+    docs = read_raw(spark, sf001, "documents").where("length(text) >= 40")
+    content = language.fit_languages(docs.where(~language.held_out() & (F.col("lang") != "es")))
+    rows = language.identify_language(docs.where(language.held_out() | (F.col("lang") == "es")), content).collect()
+    foreign = [r.lang_rejected for r in rows if r.lang == "es"]
+    known = [r.lang_rejected for r in rows if r.lang != "es"]
+    assert sum(foreign) > 0.9 * len(foreign) and sum(known) < 0.02 * len(known)
+
+
 def test_measures_of_a_text():
     assert host_rules.measure(None) == (0, 0, 0, 0, 0)
     assert host_rules.measure("a b c\na b c\n\n é#| x") == (8, 10, 2, 1, 6)

@@ -20,8 +20,12 @@ from watershed.session import read_raw
 #: Labelled texts in a language's dictionary (about), and characters of each.
 SAMPLE_TEXTS = 200
 SAMPLE_CHARS = 500
-#: Bytes by which the best language must win.
-MARGIN = 1
+#: How much larger the second best result must be, as a share of the best. With dictionaries
+#: of four languages, nearly all labelled texts of 20 bytes or more reach 0.1; with the
+#: dictionary of their own language left out, 98 of 100 texts stay under 0.07.
+MARGIN = 0.08
+#: Bytes compressed at once, about. In a longer piece the text itself becomes the dictionary.
+PIECE = 2048
 #: In texts under SHORT bytes every byte counts, so they get a stronger level.
 SHORT, LEVEL, SHORT_LEVEL = 600, 5, 12
 UNKNOWN = "und"
@@ -65,25 +69,31 @@ class LanguageSizes:
             dict_data=zstandard.ZstdCompressionDict(x, dict_type=zstandard.DICT_TYPE_RAWCONTENT) if len(x) > 8 else None)
             for x in content.values()] for level in (LEVEL, SHORT_LEVEL)}
 
-    def judge(self, text: str | None) -> tuple[str, float, int]:
-        """Language, share of the evidence that speaks for it, and the margin in bytes."""
+    def judge(self, text: str | None) -> tuple[str, float, float]:
+        """Language, share of the evidence that speaks for it, and its margin over the second best."""
         if not self.names or not text or not any(map(str.isalpha, text)):
-            return UNKNOWN, 0.0, 0
+            return UNKNOWN, 0.0, 0.0
         plain = _plain(text)
-        sizes = [len(x.compress(plain)) for x in self.coders[SHORT_LEVEL if len(plain) < SHORT else LEVEL]]
+        count = max(1, round(len(plain) / PIECE))
+        cuts = [len(plain) * i // count for i in range(count + 1)]
+        pieces = [plain[a:b] for a, b in zip(cuts, cuts[1:])]
+        sizes = [sum(len(x.compress(y)) for y in pieces) for x in self.coders[SHORT_LEVEL if len(plain) < SHORT else LEVEL]]
         best = min(sizes)
         ranked = sorted(sizes)
         score = 1 / sum(2.0 ** max(best - x, -1000) for x in sizes)
-        return self.names[sizes.index(best)], score, ranked[1] - best if ranked[1:] else len(plain)
+        return self.names[sizes.index(best)], score, ranked[1] / best - 1 if ranked[1:] else 1.0
 
 
-def identify_language(docs: DataFrame, content: dict[str, bytes], margin: int = MARGIN) -> DataFrame:
+def identify_language(docs: DataFrame, content: dict[str, bytes], margin: float = MARGIN) -> DataFrame:
     """Add ``lang_pred``, ``score`` (0 to 1) and ``lang_rejected`` to the documents.
 
     Only ``text`` is looked at, whole. A null text or one without a letter
-    is ``und`` with score 0. Rejected are those, and texts whose best two
-    languages differ by less than ``margin`` bytes; ties go to the language
-    with more labelled texts. Columns of these names are replaced.
+    is ``und`` with score 0. Rejected are those, and texts for which the
+    second best language needs less than ``margin`` more bytes, as a share
+    of the best; that is how texts in a language without labels show. With
+    one language there is no second, and all texts with letters are kept.
+    Ties go to the language with more labelled texts. Columns of these
+    names are replaced.
     """
     kept = docs.drop("lang_pred", "score", "lang_rejected")
     schema = kept.withColumns({"lang_pred": F.lit(""), "score": F.lit(0.0), "lang_rejected": F.lit(True)}).schema
