@@ -97,7 +97,7 @@ def test_each_speaker_becomes_the_assistant(spark):
     turns += [(4, i, "ab"[i % 2], f"m{i}") for i in range(200)] + [(5, 7, "x", "same")] * 300
     rows = chat.rotate_perspectives(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")).collect()
     said = {(r.conv_id, r.speaker): "" for r in rows}
-    for r in sorted(rows, key=lambda r: (r.part.unnumbered, r.part.block or 0)):
+    for r in sorted(rows, key=lambda r: r.part):
         said[r.conv_id, r.speaker] += r.text
         own = [r.text[a:b] for a, b in r.mask]
         assert own == [x.split("<|end|>")[0] for x in r.text.split("<|assistant|>\n")[1:]]
@@ -105,10 +105,30 @@ def test_each_speaker_becomes_the_assistant(spark):
     assert said.keys() == {(1, "anna"), (1, "ben"), (1, "carl"), (4, "a"), (4, "b"), (5, "x")}
     assert said[1, "ben"] == ("<|system|>\nBe kind.<|end|>\n<|user|> anna\nHi<|end|>\n<|assistant|>\n<|end|>\n"
                               "<|user|> anna\né!<|end|>\n<|user|> anna\né!<|end|>\n<|user|> carl\nlate<|end|>\n")
-    assert said[5, "x"].count("same") == 300 and len([r for r in rows if r.conv_id == 5]) > 1
+    assert said[5, "x"].count("same") == 300 and len([r for r in rows if r.conv_id == 5]) == 1
     assert [x.split("<")[0] for x in said[4, "a"].split("\n")[1::2]] == [f"m{i}" for i in range(200)]
 
 
+def test_long_dialogues_stay_whole_and_in_order(spark):
+    # Invented chat turns: one long dialogue, and one whose messages all lack a number.
+    schema = "conv_id long, turn long, role string, text string"
+    turns = [(1, 0, "system", "Be kind.")] + [(1, i, "ab"[i % 2], f"m{i}") for i in range(1, 500)]
+    turns += [(2, None, "a", f"m{i:03}") for i in range(300)]
+    rows = {(r.conv_id, r.speaker): r for r in chat.rotate_perspectives(spark.createDataFrame(turns, schema)).collect()}
+    assert len(rows) == 3 and {r.part for r in rows.values()} == {0}
+    assert [x.split("<")[0] for x in rows[1, "a"].text.split("\n")[1::2]] == ["Be kind."] + [f"m{i}" for i in range(1, 500)]
+    assert [x.split("<")[0] for x in rows[2, "a"].text.split("\n")[1::2]] == [f"m{i:03}" for i in range(300)]
+
+    parts = chat.rotate_perspectives(spark.createDataFrame(turns, schema), part_chars=1000).where("speaker = 'a'").collect()
+    for conv, opening in ((1, "<|system|>\nBe kind.<|end|>\n"), (2, "")):
+        own = sorted((r for r in parts if r.conv_id == conv), key=lambda r: r.part)
+        assert len(own) > 5 and all(r.text.startswith(opening) for r in own)
+        assert opening + "".join(r.text.removeprefix(opening) for r in own) == rows[conv, "a"].text
+        assert sum(r.n_turns for r in own) == rows[conv, "a"].n_turns
+        for r in own:
+            assert [r.text[a:b] for a, b in r.mask] == [x.split("<|end|>")[0] for x in r.text.split("<|assistant|>\n")[1:]]
+
+
 def test_pipeline_keeps_clean_documents(spark, sf0001):
     docs = read_raw(spark, sf0001, "documents")
     columns, before = docs.columns, docs.count()

@@ -7,15 +7,15 @@ mask marks what the assistant said. Everything is DataFrame expressions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from watershed.session import read_raw
 
-#: Turn numbers in one part of a long dialogue, and rows that may share a number.
-PART_TURNS = 64
-SHARED_TURN = 64
+#: Characters after which a dialogue goes on in another row, so that a row fits in memory.
+PART_CHARS = 4_000_000
 _KEYS = ("conv_id", "speaker", "part")
+_END = "<|end|>\n"
 
 
 def _header(role: Column, name: Column) -> Column:
@@ -24,60 +24,55 @@ def _header(role: Column, name: Column) -> Column:
                     F.lit("\n"))
 
 
-def rotate_perspectives(turns: DataFrame, system: str = "system") -> DataFrame:
-    """One row for each dialogue, participant and part of the dialogue.
+def rotate_perspectives(turns: DataFrame, system: str = "system", part_chars: int = PART_CHARS) -> DataFrame:
+    """Each dialogue as a whole, once for each participant.
 
     ``turns`` has ``conv_id``, ``turn``, ``role`` (who speaks) and ``text``.
     Returns ``conv_id``, ``speaker``, ``part``, ``n_turns``, ``text`` and
     ``mask``: the stretches of ``text`` that the assistant said, as start
-    and end in characters. Parts follow each other in order; a dialogue of
-    under 64 turns is one part.
+    and end in characters.
 
     System messages belong to every perspective and have none of their
     own. A message without a speaker is a user's without a name; a null
     text is an empty message. Repeated rows stay. Messages with the same
     turn number are ordered by speaker and text; those without a number
-    come last. When very many share one number they get parts of their
-    own, dealt by a hash, so no group grows with a hot dialogue.
-    """
-    rows = turns.select("conv_id", "turn", "role", F.coalesce("text", F.lit("")).alias("text"),
-                        F.monotonically_increasing_id().alias("row"))
-    crowded = rows.groupBy("conv_id", "turn").agg(F.count("*").alias("n")).where(F.col("n") > SHARED_TURN)
-    crowded = crowded.select(F.col("conv_id").alias("c"), F.col("turn").alias("t"), "n")
-    salt = F.pmod(F.xxhash64("row"), F.ceil(F.col("n") / SHARED_TURN))
-    part = F.struct(F.col("turn").isNull().alias("unnumbered"), F.floor(F.col("turn") / PART_TURNS).alias("block"),
-                    F.when(F.col("n").isNotNull(), F.col("turn")).alias("turn"),
-                    F.when(F.col("n").isNotNull(), salt).alias("salt"))
-    rows = rows.join(crowded, F.col("conv_id").eqNullSafe(F.col("c")) & F.col("turn").eqNullSafe(F.col("t")), "left")
-    rows = rows.withColumn("part", part).drop("c", "t", "n", "row")
+    come last.
 
+    ``part`` is 0, except in a dialogue of more than ``part_chars``
+    characters, which no row could hold at any length. It goes on in parts
+    with rising numbers, between messages and in the same order; each
+    opens with the dialogue's first system message, if that came before.
+    ``n_turns`` does not count this repetition.
+    """
+    rows = turns.select("conv_id", "turn", "role", F.coalesce("text", F.lit("")).alias("text"))
     people = rows.where(F.col("role").isNotNull() & (F.col("role") != system)).select(
         F.col("conv_id").alias("c"), F.col("role").alias("speaker")).distinct()
     seen = rows.join(people, F.col("conv_id").eqNullSafe(F.col("c"))).drop("c")
     own = F.coalesce(F.col("role") == F.col("speaker"), F.lit(False))
     role = F.when(own, "assistant").when(F.col("role") == system, "system").otherwise("user")
-    message = F.struct("turn", F.col("role").alias("name"), "text", own.alias("own"),
-                       _header(role, F.coalesce("role", F.lit(""))).alias("header"))
-    grouped = seen.groupBy(*_KEYS).agg(F.sort_array(F.collect_list(message)).alias("said"))
+    seen = seen.withColumns({"own": own, "header": _header(role, F.coalesce("role", F.lit("")))})
+
+    order = Window.partitionBy("conv_id", "speaker").orderBy(F.col("turn").asc_nulls_last(), "role", "text")
+    before = order.rowsBetween(Window.unboundedPreceding, -1)
+    size = F.length("header") + F.length("text") + len(_END)
+    opening = F.first(F.when(F.col("role") == system, F.col("text")), ignorenulls=True)
+    placed = seen.withColumns({"at": F.coalesce(F.sum(size).over(before), F.lit(0)), "opening": opening.over(before)})
+    placed = placed.withColumn("part", F.floor(F.col("at") / part_chars))
+
+    message = F.struct("at", "own", F.length("header").alias("skip"), F.length("text").alias("size"),
+                       F.concat("header", "text", F.lit(_END)).alias("line"))
+    repeated = F.when(F.col("part") > 0, F.struct("at", "opening"))
+    grouped = placed.groupBy(*_KEYS).agg(F.sort_array(F.collect_list(message)).alias("said"), F.min(repeated).alias("first"))
+    lead = F.coalesce(F.concat(_header(F.lit("system"), F.lit("")), F.col("first.opening"), F.lit(_END)), F.lit(""))
+    shift = F.length(lead) - F.col("said")[0]["at"]
+
+    def span(x: Column) -> Column:
+        start = x.at + x.skip + shift
+        return F.struct(start.alias("start"), (start + x.size).alias("end"))
 
-    rendered = F.transform("said", lambda x: F.concat(x.header, x.text, F.lit("<|end|>\n")))
     return grouped.select("conv_id", "speaker", "part", F.size("said").cast("long").alias("n_turns"),
-                          F.array_join(rendered, "").alias("text"), _mask(F.col("said")).alias("mask"))
-
-
-def _mask(said: Column) -> Column:
-    """Start and end of each message of the assistant in the joined text."""
-    start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast("array<struct<start:long,end:long>>").alias("spans"))
-    close = len("<|end|>\n")
-
-    def add(state: Column, x: Column) -> Column:
-        begin = state.at + F.length(x.header)
-        end = begin + F.length(x.text)
-        span = F.array(F.struct(begin.cast("long").alias("start"), end.cast("long").alias("end")))
-        return F.struct((end + close).cast("long").alias("at"),
-                        F.when(x.own, F.concat(state.spans, span)).otherwise(state.spans).alias("spans"))
-
-    return F.aggregate(said, start, add, lambda state: state.spans)
+                          F.concat(lead, F.array_join("said.line", "")).alias("text"),
+                          F.transform(F.filter("said", lambda x: x.own), span).alias("mask"))
 
 
 def run_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
