@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import os
 import random
 
@@ -40,6 +41,14 @@ def test_texts_of_an_unlabelled_language_are_rejected(spark, sf001):
     assert sum(foreign) > 0.9 * len(foreign) and sum(known) < 0.02 * len(known)
 
 
+def test_dictionaries_hold_different_texts_from_any_place(documents):
+    # Invented texts: one of them makes up most of the rows, and all others open alike.
+    names = ["".join(x) for x in itertools.product("abcdefg", repeat=3)]
+    rows = [(i, "copied", "en") for i in range(2000)] + [(3000 + i, "opening " * 5 + f"{x} " * 50, "en") for i, x in enumerate(names)]
+    words = set(language.fit_languages(documents(rows), texts=100, chars=40)["en"].decode().split())
+    assert len(words & set(names)) > 50
+
+
 def test_measures_of_a_text():
     assert host_rules.measure(None) == (0, 0, 0, 0, 0)
     assert host_rules.measure("a b c\na b c\n\n é#| x") == (8, 10, 2, 1, 6)

@@ -41,18 +41,21 @@ def _plain(text: str) -> bytes:
 def fit_languages(labelled: DataFrame, texts: int = SAMPLE_TEXTS, chars: int = SAMPLE_CHARS) -> dict[str, bytes]:
     """A dictionary's content for every value of ``lang``, from ``text``.
 
-    It is fitted on a bounded sample: about ``texts`` labelled rows of each
-    language, chosen by a hash of the text, with ``chars`` characters of
-    each. Rows without a language or text do not count. What reaches the
-    driver is bounded by the number of languages.
+    It is fitted on a bounded sample: about ``texts`` different texts of
+    each language, chosen by a hash of the text, with ``chars`` characters
+    of each from a place that the hash chooses too, so neither copies nor
+    common openings fill the sample. Rows without a language or text do not
+    count. What reaches the driver is bounded by the number of languages.
     """
     usable = labelled.where("lang is not null and text is not null and length(text) > 0").select("lang", "text")
-    counts = {r.lang: r.n for r in usable.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    sizes = usable.groupBy("lang").agg(F.count("*").alias("n"), F.count_distinct(F.xxhash64("text")).alias("different")).collect()
+    counts = {r.lang: r.n for r in sizes}
     if not counts:
         return {}
-    share = F.create_map(*(F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, texts / n))))
+    share = F.create_map(*(F.lit(x) for r in sizes for x in (r.lang, min(1.0, texts / r.different))))
     dice = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    chosen = usable.where(dice < share[F.col("lang")]).select("lang", F.substring("text", 1, chars).alias("text"))
+    start = F.pmod(F.xxhash64("text", F.lit("start")), F.greatest(F.length("text") - chars, F.lit(0)) + 1) + 1
+    chosen = usable.where(dice < share[F.col("lang")]).select("lang", F.substring("text", start.cast("int"), chars).alias("text"))
     found: dict[str, set[bytes]] = {lang: set() for lang in counts}
     for r in chosen.distinct().collect():
         found[r.lang].add(_plain(r.text))
