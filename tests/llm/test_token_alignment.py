@@ -54,9 +54,12 @@ def test_any_text_is_aligned_as_a_whole_one(by_ranges, odd_texts):
     parts = ["the", " ", " ", "  ", "\n", "'", "re", "ing", "é", "你", "12", "3", "!", "<|endoftext|>", "<s>", "😀", "\t", "İ", "ß",
              "▁", "\xa0", "tokenization", "Übergang", "<0x41>", "\x85", "\x1c", "́", "-", "ſ"]
     aligner = Aligner(*PATHS)
-    for text in [x for x in odd_texts if x and len(x) < 100] + ["".join(rng.choices(parts, k=rng.randint(1, 30))) for _ in range(1500)]:
+    plain = ["the", "ing", " of", " and", ", ", "\n", "'s ", "'", "é", " Übergang", "12", "!!", "%%%", " (x)", "-", "_"]
+    texts = [x for x in odd_texts if x and len(x) < 100]
+    texts += ["".join(rng.choices(x, k=rng.randint(1, 30))) for x in (parts, plain) for _ in range(1500)]
+    for text, found in zip(texts, aligner.documents(texts)):
         groups, written, links = by_ranges(text)
-        found = aligner.document(text) or (0, 0, 0, "", b"")
+        found = found or (0, 0, 0, "", b"")
         assert found[2:4] == (len(groups), written), text
         assert len(found[4]) == 8 * len(links), text
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import accumulate
@@ -23,17 +24,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from watershed.llm.tokens import BYTE_OF, tokenizer_path
+from watershed.llm.tokens import BYTE_OF, WORD, byte_letters, tokenizer_path
 from watershed.session import new_run_dir, read_raw
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
 #: Different links that are sent to every executor at most; more are joined by a shuffle.
 BROADCAST_LINKS = 2_000_000
-#: Aligned words that a worker keeps, and characters of the longest kept.
-KEPT_WORDS, KEPT_CHARS = 150_000, 64
-#: Texts that cannot be cut at white space: other alphabets and control characters, or white space in a row or at an end.
-_WHOLE = re.compile("[^\n -~¡-įı-ɏ]|[ \n][ \n]|^[ \n]|[ \n]$")
+#: Characters of aligned words that a worker keeps, about.
+KEPT_CHARS = 6_000_000
+#: Everything but printable ASCII, line feeds and accented Latin letters.
+_OTHER = re.compile("[^\n -~¡-įı-ɏ]")
 _ALIGNED = "n_a long, n_b long, n_groups long, n_links long, groups string, links array<struct<link: long, times: int>>"
 
 #: Numbers of a-tokens, b-tokens and groups; the groups as text; the links as 64-bit numbers.
@@ -72,60 +73,88 @@ class Aligner:
         self.a.no_truncation()
         self.a.no_padding()
         self.a.encode_special_tokens = True
+        self.a_model = self.a.model
         self.b = sentencepiece.SentencePieceProcessor(model_file=piece_model)
         self.a_bytes = {i: bytes(BYTE_OF[c] for c in x) for x, i in self.a.get_vocab(False).items()}
         self.b_bytes = [self._piece_bytes(i) for i in range(self.b.get_piece_size())]
-        self.first = self.b.encode("a")
-        self.known: dict[str, Aligned | None] = {}
+        self.first = len(self.b.encode("a"))
+        # Words can be encoded alone if no piece spans two of them, or letters and what is no letter.
+        bare = [self.b.id_to_piece(i).lstrip("▁") for i in range(len(self.b_bytes)) if not self.b.is_byte(i) and not self.b.is_control(i)]
+        self.cuts = not any("▁" in x or "\n" in x or any(c.isalpha() != d.isalpha() for c, d in zip(x, x[1:]))
+                            for x in bare if x != "<unk>")
+        self.words: dict[str, Aligned | None] = {}
+        self.parts: dict[str, Aligned | None] = {}
+        self.kept = 0
 
     def _piece_bytes(self, i: int) -> bytes:
         piece = self.b.id_to_piece(i)
         return bytes([int(piece[3:5], 16)]) if self.b.is_byte(i) else piece.replace("▁", " ").encode()
 
-    def _b_ids(self, spaced: str) -> list[int]:
-        if spaced[0] == " ":
-            return self.b.encode(spaced[1:])
-        return self.b.encode("a" + spaced)[len(self.first) :]  # a line feed stands where the space would be
-
-    def align(self, spaced: str) -> Aligned | None:
-        """Align a text that starts with white space, or None where tokens do not spell the text."""
-        a, b = self.a.encode(spaced, add_special_tokens=False).ids, self._b_ids(spaced)
+    def align(self, spaced: str, a: list[int], b: list[int]) -> Aligned | None:
+        """Align the ids of a text, or None where they do not spell it."""
         a_bytes, b_bytes = [self.a_bytes.get(i, b"") for i in a], [self.b_bytes[i] for i in b]
         if not b"".join(a_bytes) == b"".join(b_bytes) == spaced.encode():
             return None
         a_sizes, b_sizes = [*map(len, a_bytes)], [*map(len, b_bytes)]
         groups, links, i, j = [], [], 0, 0
         for next_i, next_j in shared_cuts(a_sizes, b_sizes):
-            groups.append(f"{','.join(map(str, a[i:next_i]))}|{','.join(map(str, b[j:next_j]))}")
-            links += [a[i + x] << 32 | b[j + y] for x, y in overlapping(a_sizes[i:next_i], b_sizes[j:next_j])]
+            if next_i - i == next_j - j == 1:
+                groups.append(f"{a[i]}|{b[j]}")
+                links.append(a[i] << 32 | b[j])
+            else:
+                groups.append(f"{','.join(map(str, a[i:next_i]))}|{','.join(map(str, b[j:next_j]))}")
+                links += [a[i + x] << 32 | b[j + y] for x, y in overlapping(a_sizes[i:next_i], b_sizes[j:next_j])]
             i, j = next_i, next_j
-        return len(a), len(b), len(groups), ";".join(groups), np.array(links, "<i8").tobytes()
-
-    def _word(self, word: str) -> Aligned | None:
-        spaced = word if word[0] == "\n" else " " + word
-        if len(word) > KEPT_CHARS:
-            return self.align(spaced)
-        if len(self.known) > KEPT_WORDS:
-            self.known.clear()
-        found = self.known[word] = self.align(spaced)
-        return found
-
-    def document(self, text: str | None) -> Aligned | None:
-        """Align a whole text, with a space before it.
+        return len(a), len(b), len(groups), ";".join(groups), array("q", links).tobytes()
+
+    def _whole(self, text: str) -> Aligned | None:
+        return self.align(" " + text, self.a.encode(" " + text, add_special_tokens=False).ids, self.b.encode(text))
+
+    def _learn(self, words: set[str]) -> None:
+        """Align new words; a word of letters and the marks after it are aligned apart, as more words share them."""
+        cut, new = {}, {}
+        for word in words:
+            found = WORD.fullmatch(word)
+            cut[word] = (" " + found[1], found[2]) if found and found[2] else (word if word[0] == "\n" else " " + word,)
+            for part in cut[word]:
+                if part not in self.parts:
+                    new[part] = bool(found)
+        # Only a part with a space before it is encoded as a text; the others follow a letter.
+        b = self.b.encode([x[1:] if x[0] == " " else "a" + x for x in new], num_threads=1)
+        for (part, simple), ids in zip(new.items(), b):
+            a = [x.id for x in self.a_model.tokenize(byte_letters(part))] if simple else self.a.encode(part, add_special_tokens=False).ids
+            self.parts[part] = self.align(part, a, ids if part[0] == " " else ids[self.first :])
+        for word, parts in cut.items():
+            self.words[word] = _joined([self.parts[x] for x in parts])
+            self.kept += len(word)
+
+    def documents(self, texts: list[str | None]) -> list[Aligned | None]:
+        """Align whole texts, each with a space before it.
 
         Neither tokenizer joins a word with what follows it, so each word
         is aligned once and remembered.
         """
-        if not text:
-            return None
-        if _WHOLE.search(text):
-            return self.align(" " + text)
-        known = self.known
-        words = [known.get(x) or self._word(x) for x in text.replace("\n", " \n").split(" ")]
-        if None in words:
-            return None
-        n_a, n_b, n_groups, groups, links = zip(*words)
-        return sum(n_a), sum(n_b), sum(n_groups), ";".join(groups), b"".join(links)
+        if self.kept > KEPT_CHARS:
+            self.words.clear()
+            self.parts.clear()
+            self.kept = 0
+        cut = [x.replace("\n", " \n").split(" ") if x and self.cuts and _has_plain_words(x) else None for x in texts]
+        self._learn(set().union(*filter(None, cut)).difference(self.words))
+        return [_joined([*map(self.words.__getitem__, c)]) if c else self._whole(x) if x else None for x, c in zip(texts, cut)]
+
+
+def _has_plain_words(text: str) -> bool:
+    """Whether the text is made of printable Latin words with one space or line feed between them."""
+    return not (_OTHER.search(text) or "  " in text or "\n\n" in text or " \n" in text or "\n " in text
+                or text[0] in " \n" or text[-1] in " \n")
+
+
+def _joined(parts: list[Aligned | None]) -> Aligned | None:
+    """What stands in a row, as one; nothing if a part has no tokens."""
+    if len(parts) == 1 or None in parts:
+        return None if None in parts else parts[0]
+    n_a, n_b, n_groups, groups, links = zip(*parts)
+    return sum(n_a), sum(n_b), sum(n_groups), ";".join(groups), b"".join(links)
 
 
 @lru_cache(maxsize=1)
@@ -148,7 +177,7 @@ def align_tokens(docs: DataFrame, byte_tokenizer: str, piece_model: str) -> Data
         aligner = _aligner(byte_tokenizer, piece_model)
         for batch in batches:
             for some in (batch.slice(i, 256) for i in range(0, batch.num_rows, 256)):
-                found = [aligner.document(x) or (0, 0, 0, "", b"") for x in some.column("text").to_pylist()]
+                found = [x or (0, 0, 0, "", b"") for x in aligner.documents(some.column("text").to_pylist())]
                 n_a, n_b, n_groups, groups, links = zip(*found)
                 unique = [np.unique(np.frombuffer(x, "<i8"), return_counts=True) for x in links]
                 offsets = np.cumsum([0, *(len(x) for x, _ in unique)]).astype(np.int32)
