@@ -4,18 +4,25 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import time
 
 import pytest
+from pyspark import TaskContext
 
 from watershed.jobs.fetch import describe_columns, fetch_current_weather, fetch_open_data
 from watershed.jobs.ingest import OpenDataError
 from watershed.operators.sinks import Target
-from watershed.sources.fetch import recorded_responses, rest_records_source
+from watershed.sources.fetch import Pace, recorded_responses, rest_records_source
 from watershed.sources.open_data import open_data_to_csv
 
 
+AT_ONCE = Pace(per_second=1e6, backoff=0.0)
+
+
 def fake_transport(url: str, timeout: float):
     # Invented responses for the test; no network is used.
+    if "slow" in url:
+        raise TimeoutError("made up")
     if "fail" in url:
         return 500, '{"error": "made up"}'
     if "geo" in url:
@@ -28,7 +35,7 @@ def fake_transport(url: str, timeout: float):
 def test_rest_records_source_fetches_each_url(spark):
     reqs = spark.createDataFrame([("d", "https://example.invalid/a"), ("d", "https://example.invalid/b")],
                                  "dataset string, request_url string")
-    rows = rest_records_source(reqs, fake_transport).collect()
+    rows = rest_records_source(reqs, fake_transport, pace=AT_ONCE).collect()
     assert len(rows) == 2 and all(r.http_status == 200 and json.loads(r.body)[0]["sector"] == "A" for r in rows)
 
 
@@ -36,10 +43,40 @@ def test_rest_records_source_fails_on_http_error(spark):
     reqs = spark.createDataFrame([("d", "https://example.invalid/fail?appid=secret")],
                                  "dataset string, request_url string")
     with pytest.raises(Exception) as err:
-        rest_records_source(reqs, fake_transport).collect()
+        rest_records_source(reqs, fake_transport, pace=AT_ONCE).collect()
     assert "secret" not in str(err.value)
 
 
+def test_many_urls_are_fetched_by_many_tasks(spark):
+    urls = [(f"https://h{i % 2}.example.invalid/{i}",) for i in range(400)] + [(None,), ("https://h0.example.invalid/slow",)]
+
+    def transport(url, timeout):
+        return 200, str(TaskContext.get().partitionId())
+
+    requests = spark.createDataFrame(urls, "request_url string").coalesce(1)
+    rows = rest_records_source(requests, transport, fail_on_error=False, pace=AT_ONCE).collect()
+    assert len({r.request_url for r in rows}) == 402 and len({r.body for r in rows if r.body}) >= 16
+    assert {r.fetch_error for r in rows} == {None, "no URL"}
+    slow = rest_records_source(requests.where("request_url like '%slow'"), fake_transport, fail_on_error=False, pace=AT_ONCE).collect()
+    assert [(r.http_status, r.fetch_error) for r in slow] == [(None, "timeout")]
+
+
+def test_a_host_is_asked_at_a_bounded_rate_and_again_after_a_fault(spark, tmp_path):
+    def transport(url, timeout):
+        with open(tmp_path / "times", "a") as f:
+            f.write(f"{time.time()}\n")
+        first = not (tmp_path / url[-1]).exists()
+        (tmp_path / url[-1]).touch()
+        return (503, "busy") if first else (200, "made up")
+
+    requests = spark.createDataFrame([(f"https://example.invalid/{i}",) for i in range(8)], "request_url string")
+    rows = rest_records_source(requests, transport, pace=Pace(per_second=10, lanes=2, backoff=0.0)).collect()
+    times = sorted(map(float, (tmp_path / "times").read_text().split()))
+    assert {r.http_status for r in rows} == {200} and len(times) == 16
+    # Two lanes make one request each in 0.2 seconds.
+    assert all(b - a > 0.15 for a, b in zip(times, times[2:]))
+
+
 def logged_fetch(log):
     """The made-up answers, with a line in ``log`` for every request."""
 
@@ -48,22 +85,22 @@ def logged_fetch(log):
             f.write(url + "\n")
         return fake_transport(url, timeout)
 
-    return lambda requests: rest_records_source(requests, transport, fail_on_error=False)
+    return lambda requests: rest_records_source(requests, transport, fail_on_error=False, pace=AT_ONCE)
 
 
 def test_weather_is_fetched_once_landed_and_appended_once(spark, tmp_path):
-    zips = spark.createDataFrame([(" 94804",), ("94801-1234",), ("94801",), ("fail1",)], "zip_code string")
+    zips = spark.createDataFrame([(" 94804",), ("94801-1234",), ("94801",), ("fail1",), ("slow1",)], "zip_code string")
     log, clock = tmp_path / "log", dt.datetime(2025, 3, 3, 8)
     target, rejects = Target.at(str(tmp_path / "table")), Target.at(str(tmp_path / "rejects"))
     for run in ("a", "b"):
         fetch_current_weather(spark, zips, "https://example.invalid/geo?zip=%s", "https://example.invalid/weather?lat=%s&lon=%s",
                               logged_fetch(log), target, rejects, str(tmp_path / run), clock)
-        # Both places share one observation, so it is requested once.
-        assert len(log.read_text().split()) == (4 if run == "a" else 8)
+        # Both places share one observation, so it is requested once; the two that fail are asked three times each.
+        assert len(log.read_text().split()) == (9 if run == "a" else 18)
     assert [(r.id, r.extracted_at) for r in target.read(spark).collect()] == [(1, clock)]
     landed = spark.read.parquet(str(tmp_path / "a" / "polls")).collect()
-    assert {r.zip_code for r in landed} == {"94804", "94801", "fail1"} and {r.extracted_at for r in landed} == {"2025-03-03 08:00:00"}
-    assert {r.reason for r in rejects.read(spark).collect()} == {"http_status"}
+    assert {r.zip_code for r in landed} == {"94804", "94801", "fail1", "slow1"} and {r.extracted_at for r in landed} == {"2025-03-03 08:00:00"}
+    assert {(r.zip_code, r.reason) for r in rejects.read(spark).collect()} == {("fail1", "http_status"), ("slow1", "timeout")}
 
 
 def test_failed_page_replaces_no_table(spark, tmp_path):
@@ -76,6 +113,7 @@ def test_failed_page_replaces_no_table(spark, tmp_path):
         return fetch_open_data(spark, requests, logged_fetch(log), target, str(tmp_path / run)).collect()
 
     assert load("one", good, good)[0].row_count == 2 and log.read_text().split() == [good]
+    assert sum(len(x.read_text().splitlines()) for x in (tmp_path / "one" / "landing").glob("*.json")) == 1
     with pytest.raises(OpenDataError):
         load("two", good, bad)
     assert target["d"].read(spark).count() == 2

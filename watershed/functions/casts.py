@@ -29,24 +29,28 @@ def decimal_text(c: Column | str, dtype: DataType | None = None) -> Column:
     if dtype is not None and not isinstance(dtype, (DoubleType, FloatType)):
         return col.cast("string")
     d = col.cast("double")
-    text = F.regexp_replace(F.abs(d).cast("string"), r"\.0$", "")
+    plain = d.cast("string")
+    # Only the few values printed with an exponent are spelled out, which takes far longer than a cast.
+    return (
+        F.when(d == 0, F.lit("0"))
+        .when(plain.contains("E"), _without_exponent(d))
+        .when(plain.endswith(".0"), F.left(plain, F.length(plain) - 2))
+        .otherwise(plain)
+    )
+
+
+def _without_exponent(d: Column) -> Column:
+    """Digits and zeros of a double that prints as ``1.5E-7``."""
+    text = F.abs(d).cast("string")
     digits = F.regexp_replace(F.regexp_replace(text, r"E.*$|\.", ""), r"(?<=.)0+$", "")
     exponent = F.regexp_extract(text, r"E(-?\d+)$", 1).try_cast("int")
-    point = exponent + 1
-    size = F.length(digits)
+    point, size = exponent + 1, F.length(digits)
     spelled = (
-        F.when(exponent.isNull(), text)
-        .when(exponent < 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), digits))
+        F.when(exponent < 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), digits))
         .when(size <= point, F.rpad(digits, point, "0"))
         .otherwise(F.concat(F.left(digits, point), F.lit("."), F.right(digits, size - point)))
     )
-    return (
-        F.when(d.isNull(), F.lit(None).cast("string"))
-        .when(F.isnan(d), F.lit("NaN"))
-        .when(d == float("inf"), F.lit("Infinity"))
-        .when(d == float("-inf"), F.lit("-Infinity"))
-        .otherwise(F.concat(F.when(d < 0, "-").otherwise(""), spelled))
-    )
+    return F.concat(F.when(d < 0, "-").otherwise(""), spelled)
 
 
 def round_half_even_int(c: Column | str, to: str = "int") -> Column:

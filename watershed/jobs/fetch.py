@@ -13,15 +13,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from watershed.functions import zip5
-from watershed.jobs.ingest import WeatherLoad, ingest_current_weather, land_pages, load_landed_pages
+from watershed.jobs.ingest import OpenDataError, WeatherLoad, ingest_current_weather, land_pages, load_landed_pages
 from watershed.operators.sinks import Target
 from watershed.sources.fetch import Fetch, clock_text
 
 
 def land_open_data(spark: SparkSession, requests: DataFrame, fetch: Fetch, run_dir: str) -> DataFrame:
-    """Fetch every ``request_url`` of ``requests`` once and return the landed pages."""
+    """Fetch every ``request_url`` of ``requests`` once and return the landed pages.
+
+    All answers are landed, also when some are errors; then these fail the run.
+    """
     urls = requests.groupBy("request_url").agg(F.min("dataset").alias("dataset"))
-    return land_pages(spark, fetch(urls).withColumn("page_id", F.monotonically_increasing_id()), run_dir)
+    landed = land_pages(spark, fetch(urls).withColumn("page_id", F.monotonically_increasing_id()), run_dir)
+    failed = landed.where("http_status is null or http_status >= 400").select("request_url", "http_status", "fetch_error")
+    if some := failed.limit(5).collect():
+        raise OpenDataError(f"pages not fetched: {[tuple(x) for x in some]}")
+    return landed
 
 
 def fetch_open_data(spark: SparkSession, requests: DataFrame, fetch: Fetch, targets: dict[str, Target],
@@ -58,15 +65,15 @@ def land_current_weather(spark: SparkSession, zips: DataFrame, lookup_url: str,
 
     The URLs hold ``%s`` for the ZIP code, and for latitude and longitude.
     ``extracted_at`` is the time of the fetch, or ``clock`` for the whole
-    run. Where the lookup failed its own answer is landed. ``poll_id`` is
-    the ZIP code's number.
+    run. Where the lookup failed its own answer is landed; where there was
+    none, ``fetch_error`` says why. ``poll_id`` is the ZIP code's number.
     """
     asked = zips.select(zip5("zip_code").alias("zip_code")).distinct().withColumn(
         "request_url", F.format_string(lookup_url, "zip_code"))
     places = asked.join(_fetch_once(spark, asked, fetch, f"{run_dir}/lookups"), "request_url")
     lat, lon = (_number_text("body", x) for x in ("lat", "lon"))
     located = places.select("zip_code", F.col("http_status").alias("lookup_status"), F.col("body").alias("lookup_body"),
-                            F.col("fetched_at").alias("looked_up_at"),
+                            F.col("fetched_at").alias("looked_up_at"), F.col("fetch_error").alias("lookup_error"),
                             F.when((F.col("http_status") == 200) & (lat != "") & (lon != ""),
                                    F.format_string(observation_url, lat, lon)).alias("request_url"))
     seen = located.join(_fetch_once(spark, located, fetch, f"{run_dir}/observations"), "request_url", "left")
@@ -76,6 +83,7 @@ def land_current_weather(spark: SparkSession, zips: DataFrame, lookup_url: str,
         F.col("zip_code").try_cast("long").alias("poll_id"), "zip_code", clock_text(stamp).alias("extracted_at"),
         F.when(found, F.col("http_status")).otherwise(F.col("lookup_status")).alias("http_status"),
         F.when(found, F.col("body")).otherwise(F.col("lookup_body")).alias("body"),
+        F.when(found, F.col("fetch_error")).otherwise(F.col("lookup_error")).alias("fetch_error"),
     ).write.parquet(f"{run_dir}/polls")
     return spark.read.parquet(f"{run_dir}/polls")
 
