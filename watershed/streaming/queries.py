@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from watershed.operators.buckets import BucketedTable
 from watershed.operators.sinks import Target
 from watershed.session import new_run_dir, raw_path
 from watershed.streaming import streams
@@ -28,24 +29,28 @@ def run_weather_micro_batch_stream(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def run_weather_latest_per_zip_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    target, checkpoint = _run(spark, "weather_latest_per_zip_upsert")
+    run = new_run_dir(spark, "weather_latest_per_zip_upsert")
+    table = streams.keyed_table(f"{run}/table", "zip5")
     polls = streams.parquet_stream(spark, raw_path(data_dir, "weather_polls"))
-    streams.run_to_completion(streams.weather_latest_per_zip_upsert(polls, target, checkpoint, True))
-    return target.read(spark)
+    streams.run_to_completion(streams.weather_latest_per_zip_upsert(polls, table, f"{run}/checkpoint", True))
+    return table.read(spark)
 
 
 def run_open_data_page_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    target, checkpoint = _run(spark, "open_data_page_upsert")
+    run = new_run_dir(spark, "open_data_page_upsert")
+    table = streams.keyed_table(f"{run}/table", "request_url")
     pages = streams.parquet_stream(spark, raw_path(data_dir, "open_data_pages"))
-    streams.run_to_completion(streams.open_data_page_upsert(pages, target, checkpoint, True))
-    return target.read(spark)
+    streams.run_to_completion(streams.open_data_page_upsert(pages, table, f"{run}/checkpoint", True))
+    return table.read(spark)
 
 
 def run_weather_stream_hourly_window(spark: SparkSession, data_dir: str) -> DataFrame:
-    target, checkpoint = _run(spark, "weather_stream_hourly_window")
+    run = new_run_dir(spark, "weather_stream_hourly_window")
+    hours = BucketedTable(f"{run}/hours", "date(window_start)")
+    observations = BucketedTable(f"{run}/observations", "date(extracted_at)")
     polls = streams.parquet_stream(spark, raw_path(data_dir, "weather_polls"))
-    streams.run_to_completion(streams.weather_stream_hourly_window(polls, target, checkpoint, True))
-    return target.read(spark)
+    streams.run_to_completion(streams.weather_stream_hourly_window(polls, hours, observations, f"{run}/checkpoint", True))
+    return hours.read(spark)
 
 
 def run_lab_results_stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
