@@ -8,6 +8,7 @@ import random
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from watershed.llm import decontaminate, simhash, substring_dedup
 
@@ -165,6 +166,30 @@ def test_benchmark_items_are_found_with_edits(spark, documents, odd_texts):
             (102, items[2][:60]), (103, " ".join([items[3], items[4], items[3]]))]
     benchmark = spark.createDataFrame([*enumerate(items), (7, None), (8, ""), (9, "one")], "item_id long, text string")
     found = decontaminate.find_benchmark_items(documents(rows), benchmark)
-    assert {tuple(r) for r in found.collect()} == {(100, 0, 0), (101, 1, 3), (103, 3, 0), (103, 4, 0)}
+    assert {tuple(r) for r in found.collect()} == {(100, 0, 0), (101, 1, 3), (103, 3, 0), (103, 4, 0), (4, 9, 0), (5, 9, 0)}
     kept = decontaminate.remove_contaminated(documents(rows), benchmark)
-    assert {r.doc_id for r in kept.collect()} == {*range(len(odd_texts)), 102}
+    assert {r.doc_id for r in kept.collect()} == {*range(len(odd_texts)), 102} - {4, 5}
+
+
+def test_short_benchmark_items_are_found_as_whole_words(spark, documents):
+    texts = ["What is 2+2?", "so: what  IS 2+2? Four", "what is 2+2?x", "somewhat is 2+2?", "what is 2+3?", "art", "party, art.", "party"]
+    benchmark = spark.createDataFrame([(1, "what is 2+2?"), (2, "art")], "item_id long, text string")
+    found = decontaminate.find_benchmark_items(documents(list(enumerate(texts))), benchmark).collect()
+    assert {tuple(r) for r in found} == {(0, 1, 0), (1, 1, 0), (5, 2, 0), (6, 2, 0)}
+
+
+def test_columns_named_like_those_added_pass_through(spark, documents):
+    text = " ".join(invented(random.Random(11), 60))
+    docs = documents([(1, text), (2, text), (3, "short")]).withColumns({x: F.lit(7) for x in ("_block", "_range", "_id", "_hit", "item_id")})
+    benchmark = spark.createDataFrame([(1, "short")], "item_id long, text string")
+    assert decontaminate.remove_contaminated(docs, benchmark).columns == docs.columns
+    for block in (2048, 1):
+        rows = {r.doc_id: r for r in substring_dedup.remove_repeated_passages(docs, block=block).collect()}
+        assert {i: r.n_removed for i, r in rows.items()} == {1: 0, 2: 60, 3: 0} and {r["_block"] for r in rows.values()} == {7}
+
+
+def test_no_documents_hold_no_items(spark, documents):
+    benchmark = spark.createDataFrame([(1, "an item")], "item_id long, text string")
+    assert decontaminate.remove_contaminated(documents([]), benchmark).count() == 0
+    docs = documents([(1, "an item")])
+    assert decontaminate.remove_contaminated(docs, benchmark.limit(0)).count() == 1

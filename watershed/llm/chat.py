@@ -24,6 +24,11 @@ def _header(role: Column, name: Column) -> Column:
                     F.lit("\n"))
 
 
+def _plain(c: Column) -> Column:
+    """Text in which no marker can begin, so that no message can pose as another one."""
+    return F.replace(c, F.lit("<|"), F.lit("< |"))
+
+
 def rotate_perspectives(turns: DataFrame, system: str = "system", part_chars: int = PART_CHARS) -> DataFrame:
     """Each dialogue as a whole, once for each participant.
 
@@ -34,7 +39,8 @@ def rotate_perspectives(turns: DataFrame, system: str = "system", part_chars: in
 
     System messages belong to every perspective and have none of their
     own. A message without a speaker is a user's without a name; a null
-    text is an empty message. Repeated rows stay. Messages with the same
+    text is an empty message. ``<|`` in a message or name becomes ``< |``,
+    and a line break in a name a space. Repeated rows stay. Messages with the same
     turn number are ordered by speaker and text; those without a number
     come last.
 
@@ -44,13 +50,13 @@ def rotate_perspectives(turns: DataFrame, system: str = "system", part_chars: in
     opens with the dialogue's first system message, if that came before.
     ``n_turns`` does not count this repetition.
     """
-    rows = turns.select("conv_id", "turn", "role", F.coalesce("text", F.lit("")).alias("text"))
+    rows = turns.select("conv_id", "turn", "role", _plain(F.coalesce("text", F.lit(""))).alias("text"))
     people = rows.where(F.col("role").isNotNull() & (F.col("role") != system)).select(
         F.col("conv_id").alias("c"), F.col("role").alias("speaker")).distinct()
     seen = rows.join(people, F.col("conv_id").eqNullSafe(F.col("c"))).drop("c")
     own = F.coalesce(F.col("role") == F.col("speaker"), F.lit(False))
     role = F.when(own, "assistant").when(F.col("role") == system, "system").otherwise("user")
-    seen = seen.withColumns({"own": own, "header": _header(role, F.coalesce("role", F.lit("")))})
+    seen = seen.withColumns({"own": own, "header": _header(role, _plain(F.translate(F.coalesce("role", F.lit("")), "\r\n", "  ")))})
 
     order = Window.partitionBy("conv_id", "speaker").orderBy(F.col("turn").asc_nulls_last(), "role", "text")
     before = order.rowsBetween(Window.unboundedPreceding, -1)

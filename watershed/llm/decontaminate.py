@@ -15,13 +15,12 @@ from functools import lru_cache
 import ahocorasick
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from watershed.session import read_raw
 
 #: Edits allowed, as a share of an item's characters.
 MAX_EDITS = 0.05
-#: Shorter items occur by chance and are not looked for.
+#: Shorter items are looked for as whole words and without edits, since parts of them occur by chance.
 MIN_CHARS = 32
 #: Characters of items that are searched at once.
 BLOCK_CHARS = 500_000
@@ -58,7 +57,7 @@ class ItemFinder:
     """Finds a block of items in texts."""
 
     def __init__(self, items: tuple[tuple[int, str], ...], max_edits: float):
-        self.items = [(i, x, int(len(x) * max_edits)) for i, x in items]
+        self.items = [(i, x, int(len(x) * max_edits) if len(x) >= MIN_CHARS else 0) for i, x in items]
         places = defaultdict(list)
         for number, (_, item, edits) in enumerate(self.items):
             cuts = [len(item) * k // (edits + 1) for k in range(edits + 2)]
@@ -77,6 +76,8 @@ class ItemFinder:
             for number, offset in where:
                 _, item, edits = self.items[number]
                 start = end + 1 - size - offset
+                if len(item) < MIN_CHARS and (text[start - 1 : start].isalnum() or text[end + 1 : end + 2].isalnum()):
+                    continue
                 low, high = max(0, start - edits), start + len(item) + edits
                 own = spans[number]
                 if own and low <= own[-1][1]:
@@ -102,7 +103,7 @@ def _blocks(benchmark: DataFrame) -> Iterator[tuple[tuple[int, str], ...]]:
     """The items, in blocks of bounded size."""
     block, chars = [], 0
     for r in benchmark.select("item_id", "text").where("text is not null").distinct().toLocalIterator():
-        if len(item := plain(r.text)) >= MIN_CHARS:
+        if item := plain(r.text):
             if block and chars + len(item) > BLOCK_CHARS:
                 yield tuple(block)
                 block, chars = [], 0
@@ -118,7 +119,8 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, max_edits: float
     Case and white space do not count. Documents are read once for each
     block of items, and nothing is shuffled, so neither many items nor a
     passage that many documents share needs more memory. Null or empty
-    texts hold nothing; items under 32 characters are not looked for.
+    texts hold nothing. Items under 32 characters have to be there exactly,
+    between word borders; empty ones are in no document.
     """
     schema = "doc_id long, item_id long, edits long"
     found = docs.sparkSession.createDataFrame([], schema)
@@ -137,9 +139,9 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, max_edits: float
 
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, max_edits: float = MAX_EDITS) -> DataFrame:
-    """The documents that hold no benchmark item."""
-    hits = find_benchmark_items(docs, benchmark, max_edits).select(F.col("doc_id").alias("_hit")).distinct()
-    return docs.join(hits, F.col("doc_id") == F.col("_hit"), "left_anti")
+    """The documents that hold no benchmark item, with all their columns."""
+    hits = find_benchmark_items(docs, benchmark, max_edits).select("doc_id").distinct()
+    return docs.join(hits, "doc_id", "left_anti").select(*docs.columns)
 
 
 def run_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:

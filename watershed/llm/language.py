@@ -26,8 +26,8 @@ SAMPLE_CHARS = 500
 MARGIN = 0.08
 #: Bytes compressed at once, about. In a longer piece the text itself becomes the dictionary.
 PIECE = 2048
-#: In texts under SHORT bytes every byte counts, so they get a stronger level.
-SHORT, LEVEL, SHORT_LEVEL = 600, 5, 12
+#: A level at which a few words suffice; lower ones tell short texts apart much worse.
+LEVEL = 12
 UNKNOWN = "und"
 #: ASCII letters in lower case, other bytes of UTF-8 as they are, the rest as spaces.
 _LETTERS = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b > 127 else 32 for b in range(256))
@@ -67,10 +67,10 @@ class LanguageSizes:
 
     def __init__(self, content: dict[str, bytes]):
         self.names = list(content)
-        self.coders = {level: [zstandard.ZstdCompressor(
-            level=level, write_content_size=False,
+        self.coders = [zstandard.ZstdCompressor(
+            level=LEVEL, write_content_size=False,
             dict_data=zstandard.ZstdCompressionDict(x, dict_type=zstandard.DICT_TYPE_RAWCONTENT) if len(x) > 8 else None)
-            for x in content.values()] for level in (LEVEL, SHORT_LEVEL)}
+            for x in content.values()]
 
     def judge(self, text: str | None) -> tuple[str, float, float]:
         """Language, share of the evidence that speaks for it, and its margin over the second best."""
@@ -80,7 +80,7 @@ class LanguageSizes:
         count = max(1, round(len(plain) / PIECE))
         cuts = [len(plain) * i // count for i in range(count + 1)]
         pieces = [plain[a:b] for a, b in zip(cuts, cuts[1:])]
-        sizes = [sum(len(x.compress(y)) for y in pieces) for x in self.coders[SHORT_LEVEL if len(plain) < SHORT else LEVEL]]
+        sizes = [sum(len(x.compress(y)) for y in pieces) for x in self.coders]
         best = min(sizes)
         ranked = sorted(sizes)
         score = 1 / sum(2.0 ** max(best - x, -1000) for x in sizes)

@@ -23,6 +23,8 @@ from watershed.session import read_raw
 SAMPLE = 6000
 BITS = 16
 EPOCHS = 6
+#: Features for how often a text uses its trigrams, on average; the last one has no upper end.
+REPETITIONS = 24
 #: Words among which repetition is measured; longer stretches repeat more by nature.
 VOCABULARY_WORDS = 400
 GOOD, BAD, ABSTAIN = 2, 1, 0
@@ -95,14 +97,15 @@ def features(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     counts = np.bincount(grams, minlength=1 << BITS)
     used = np.flatnonzero(counts)
     value = np.sqrt(counts[used])
-    # How evenly the trigrams are spread tells repetition; eight more features say so.
-    spread = min(7, int(8 * len(used) / (1 + min(len(grams), 4096))))
-    return np.append(used, (1 << BITS) + spread), np.append(value / np.sqrt(value @ value), 0.5)
+    # How often the text uses a trigram again tells repetition; one more feature says so, for each half power of two.
+    again = min(REPETITIONS - 1, int(2 * np.log2(len(grams) / len(used))))
+    return np.append(used, (1 << BITS) + again), np.append(value / np.sqrt(value @ value), 0.5)
 
 
 def train_scorer(rows: list[tuple[np.ndarray, np.ndarray, float]], epochs: int = EPOCHS) -> np.ndarray:
     """Weights of a logistic model, the last one the bias, by adaptive gradient steps."""
-    weights, scale = np.zeros((1 << BITS) + 9), np.full((1 << BITS) + 9, 1e-3)
+    size = (1 << BITS) + REPETITIONS + 1
+    weights, scale = np.zeros(size), np.full(size, 1e-3)
     order = np.random.default_rng(0)
     for _ in range(epochs):
         for i in order.permutation(len(rows)):

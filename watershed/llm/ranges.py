@@ -7,6 +7,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores added until no column of ``df`` has it."""
+    taken = {x.lower() for x in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def with_id_range(df: DataFrame, name: str, rows: int) -> tuple[DataFrame, int]:
     """Add column ``name``: the number of the row's range of ``doc_id``, in ascending order.
 
@@ -17,8 +25,9 @@ def with_id_range(df: DataFrame, name: str, rows: int) -> tuple[DataFrame, int]:
     ranges = max(1, -(-df.count() // rows))
     if ranges == 1:
         return df.withColumn(name, F.lit(0)), 1
-    borders = QuantileDiscretizer(numBuckets=ranges, inputCol="_id", outputCol="_range", handleInvalid="keep",
+    number, found = free_name(df, "_id"), free_name(df, "_range")
+    borders = QuantileDiscretizer(numBuckets=ranges, inputCol=number, outputCol=found, handleInvalid="keep",
                                   relativeError=1 / (4 * ranges))
-    ids = df.withColumn("_id", F.col("doc_id").cast("double"))
-    placed = borders.fit(ids.select("_id")).transform(ids)
-    return placed.withColumn(name, F.col("_range").cast("int")).drop("_id", "_range"), ranges + 1
+    ids = df.withColumn(number, F.col("doc_id").cast("double"))
+    placed = borders.fit(ids.select(number)).transform(ids)
+    return placed.withColumn(name, F.col(found).cast("int")).drop(number, found), ranges + 1

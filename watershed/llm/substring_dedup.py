@@ -22,7 +22,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from watershed.llm.ranges import with_id_range
+from watershed.llm.ranges import free_name, with_id_range
 from watershed.session import read_raw
 
 WINDOW = 13
@@ -127,7 +127,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, block: int =
     that had it, not to the first, so each block compares a window once.
     """
     kept = docs.drop("n_words", "n_removed", "kept_sha256")
-    placed, blocks = with_id_range(kept, "_block", block)
+    block_name = free_name(kept, "_block")
+    placed, blocks = with_id_range(kept, block_name, block)
     shift = np.uint64(64 - max(1, (blocks // 2).bit_length()))
 
     def edges(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
@@ -192,7 +193,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, block: int =
         np.add.at(steps, own.at[repeated], 1)
         np.add.at(steps, own.at[repeated] + window, -1)
         gone = np.cumsum(steps) > 0
-        table = table.take(pa.array(own.order, pa.int64())).drop_columns(["_block"])
+        table = table.take(pa.array(own.order, pa.int64())).drop_columns([block_name])
         texts, sizes, removed, digests = [], [], [], []
         for text, words, end in zip(table.column("text").to_pylist(), own.words, own.ends.tolist()):
             mask = gone[end - len(words) : end]
@@ -208,10 +209,10 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, block: int =
             table = table.append_column(name, column)
         return table
 
-    sent = placed.groupBy("_block").applyInArrow(edges, "bucket long, _block int, edges binary")
+    sent = placed.groupBy(block_name).applyInArrow(edges, "bucket long, _block int, edges binary")
     flags = "_block int, bucket long, size long, earlier binary"
     known = sent.groupBy("bucket").applyInArrow(join, f"{flags}, last binary")
-    by_block = placed.groupBy("_block")
+    by_block = placed.groupBy(block_name)
     spans = by_block.cogroup(known.groupBy("_block")).applyInArrow(paths, "_block int, doc_id long, text string")
     wrong = by_block.cogroup(spans.groupBy("_block")).applyInArrow(differ, flags)
     judged = known.drop("last").unionByName(wrong).withColumn("last", F.lit(None).cast("binary"))
