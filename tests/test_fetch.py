@@ -13,7 +13,7 @@ from watershed.jobs.fetch import describe_columns, fetch_current_weather, fetch_
 from watershed.jobs.ingest import OpenDataError
 from watershed.operators.sinks import Target
 from watershed.sources.fetch import Pace, recorded_responses, rest_records_source
-from watershed.sources.open_data import open_data_to_csv
+from watershed.sources.open_data import json_records_to_rows, open_data_to_csv
 
 
 AT_ONCE = Pace(per_second=1e6, backoff=0.0)
@@ -139,3 +139,38 @@ def test_csv_files_keep_values_whole(spark, tmp_path):
     assert rows.columns == ["dataset", "k", "m", "z"]
     assert sorted(map(tuple, rows.collect()), key=str) == sorted(
         [("d", odd[0]["k"], " x ", None), ("d", None, "\\", None), ("d", None, '\\"', None), ("e", None, None, "5")], key=str)
+
+
+def test_polls_are_neither_skipped_nor_repeated(spark, tmp_path):
+    from watershed.streaming import streams
+
+    zips = spark.createDataFrame([("94804",), ("slow1",)], "zip_code string")
+    target, log = Target.at(str(tmp_path / "table")), tmp_path / "log"
+
+    def poll(fetch=None):
+        streams.run_to_completion(streams.weather_polling_stream(
+            spark, zips, "https://example.invalid/geo?zip=%s", "https://example.invalid/weather?lat=%s&lon=%s", fetch or logged_fetch(log),
+            target, str(tmp_path / "rejects"), str(tmp_path / "landed"), str(tmp_path / "checkpoint"), dt.datetime(2025, 3, 3, 8),
+            available_now=True))
+
+    def broken(requests):
+        raise RuntimeError("made up: the job is stopped in a poll")
+
+    poll()
+    with pytest.raises(Exception, match="made up"):
+        poll(broken)
+    poll()
+    poll()
+    times = [dt.datetime(2025, 3, 3, 8, m) for m in (0, 5, 10, 15)]  # the interrupted poll, then the next one
+    assert sorted(r.extracted_at for r in target.read(spark).collect()) == times
+    rejects = spark.read.parquet(str(tmp_path / "rejects")).collect()
+    assert sorted((r.extracted_at, r.zip_code, r.reason) for r in rejects) == [(str(x), "slow1", "timeout") for x in times]
+
+
+def test_numbers_keep_their_text(spark):
+    record = '{"a": 1.50, "b":"x: 1.50, \\\\\\" 2", "c": 1e3, "d": -0.10, "e": {"f": [1.50, "7", true]}, "g": null, "h": "\\\\", "i": 12}'
+    pages = spark.createDataFrame([(1, "d", 200, f"[{record}, 2.50]"), (2, "d", 200, '[{"a": 1.')],
+                                  "page_id long, dataset string, http_status int, body string")
+    rows = json_records_to_rows(pages.where("page_id = 2 or body like '%12}%'")).where("record_index = 0").collect()
+    assert [tuple(r) for r in rows] == [
+        (1, 0, "1.50", 'x: 1.50, \\" 2', "1e3", "-0.10", '{"f":[1.50,"7",true]}', None, "\\", "12")]

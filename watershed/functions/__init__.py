@@ -34,10 +34,11 @@ from watershed.functions.text import (
 from watershed.functions.geo import EARTH_RADIUS_KM, haversine_km
 from watershed.functions.json import (
     json_array_records,
-    nested_to_json,
+    mark_numbers,
     parse_json_columns,
     parse_weather_body,
     poll_reject_reason,
+    unmark_numbers,
 )
 
 __all__ = [
@@ -51,10 +52,11 @@ __all__ = [
     "haversine_km",
     "is_nondetect",
     "json_array_records",
-    "nested_to_json",
+    "mark_numbers",
     "parse_json_columns",
     "parse_weather_body",
     "poll_reject_reason",
+    "unmark_numbers",
     "is_numeric_text",
     "md5_row_key",
     "month_name_to_date",

@@ -55,9 +55,28 @@ def poll_reject_reason(http_status: Column | str, body: Column | str, parsed: Co
     )
 
 
-def nested_to_json(c: Column | str) -> Column:
-    """A struct, array or map column serialised as JSON text."""
-    return F.to_json(as_col(c))
+#: Stands before a number that is carried through a JSON parser as text.
+_MARK = "\ue000"
+
+
+def mark_numbers(c: Column | str) -> Column:
+    """JSON text whose numbers are marked strings, so that a parser keeps them as written.
+
+    Parsers read 1.50 and 1e3 as values and print them as 1.5 and 1000.0.
+    ``unmark_numbers`` takes the marks out of what was parsed.
+    """
+    # Escaped backslashes and quotes are put aside, so that every quote left begins or ends a string.
+    # Raw control characters do not occur in JSON.
+    text = F.replace(F.replace(as_col(c), F.lit("\\\\"), F.lit("\x01")), F.lit('\\"'), F.lit("\x02"))
+    cut = F.regexp_replace(text, r'("[^"]*+")|(-?[0-9][0-9.eE+-]*+)', "$1\x03$2\x04")
+    strings = F.replace(cut, F.lit("\x03\x04"), F.lit(""))
+    marked = F.replace(F.replace(strings, F.lit("\x03"), F.lit(f'"{_MARK}')), F.lit("\x04"), F.lit('"'))
+    return F.replace(F.replace(marked, F.lit("\x02"), F.lit('\\"')), F.lit("\x01"), F.lit("\\\\"))
+
+
+def unmark_numbers(c: Column | str) -> Column:
+    """Values or JSON text parsed from ``mark_numbers``, with all numbers as they were written."""
+    return F.regexp_replace(F.regexp_replace(as_col(c), f'"{_MARK}([^"]*)"', "$1"), f"^{_MARK}", "")
 
 
 def parse_json_columns(c: Column | str) -> Column:
@@ -66,7 +85,10 @@ def parse_json_columns(c: Column | str) -> Column:
 
 
 def json_array_records(body: Column | str) -> Column:
-    """Elements of a JSON array body as JSON text, null if not an array."""
+    """Elements of a JSON array body as JSON text, null if not an array.
+
+    Numbers keep all digits, zeros and exponents as written.
+    """
     text = as_col(body)
     return F.when(F.json_array_length(text).isNotNull(),
-                  F.from_json(text, "array<string>"))
+                  F.transform(F.from_json(mark_numbers(text), "array<string>"), unmark_numbers))

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,7 +54,8 @@ def build_models(spark: SparkSession, data_dir: str, database: str | None = None
                  calendar_end: dt.date | str | None = DEFAULT_CALENDAR_END) -> DataFrame:
     """Publish staging views, then rebuild the marts from those views.
 
-    Marts read the published views, so each mart is one Catalyst plan
+    The marts are written at the same time, and one that fails fails the build.
+    They read the published views, so each mart is one Catalyst plan
     from the raw scan to the write. Any failed cast fails the build.
     Returns one row per published object with its kind and row count.
     """
@@ -65,7 +68,10 @@ def build_models(spark: SparkSession, data_dir: str, database: str | None = None
         marts.WATER_QUALITY_LAB_RESULTS: views["stg_wq_lab_results"],
         marts.CALENDAR: marts.dim_calendar(spark, marts.CALENDAR_START, calendar_end),
     }
-    rows = {name: materialize_model(spark, df, name, "table", database).count() for name, df in tables.items()}
+    # Tables do not depend on each other, so their jobs share the cluster.
+    publish = inheritable_thread_target(spark)(lambda name: materialize_model(spark, tables[name], name, "table", database).count())
+    with ThreadPoolExecutor(len(tables)) as threads:
+        rows = dict(zip(tables, threads.map(publish, tables)))
     # A view published as a table has been computed whole by that write.
     written = {id(df): rows[name] for name, df in tables.items()}
     report = [(name, "view", written[id(df)] if id(df) in written else _computed_rows(df)) for name, df in views.items()]

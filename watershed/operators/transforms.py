@@ -1,9 +1,8 @@
-"""Projections, filters, joins, distincts, unions and the date spine."""
+"""Header cleaning, joins, distincts, unions and the date spine."""
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,41 +26,6 @@ def sanitize_columns(df: DataFrame) -> DataFrame:
     return df.toDF(*names)
 
 
-def typed_projection(df: DataFrame, spec: Sequence[tuple[str | Column, str | None, str]]) -> DataFrame:
-    """Select, cast and rename from ``(source, type, alias)`` triples.
-
-    Unlisted columns are dropped; a ``None`` type keeps the value as it is.
-    Under ANSI mode one bad value fails the query.
-    """
-    cols = []
-    for source, dtype, alias in spec:
-        c = F.col(source) if isinstance(source, str) else source
-        cols.append((c.cast(dtype) if dtype else c).alias(alias))
-    return df.select(*cols)
-
-
-def constant_columns(df: DataFrame, **values) -> DataFrame:
-    """Append literal columns, e.g. ``city_name='Richmond'``."""
-    return df.select("*", *[F.lit(v).alias(k) for k, v in values.items()])
-
-
-def max_timestamp(df: DataFrame, column: str = "extracted_at") -> DataFrame:
-    """One row holding the latest value of ``column`` (null when empty)."""
-    return df.agg(F.max(column).alias("mark"))
-
-
-def high_water_filter(batch: DataFrame, mark: DataFrame, column: str = "extracted_at") -> DataFrame:
-    """Rows of ``batch`` strictly newer than the one-row ``mark``.
-
-    All rows pass when the mark is null (an empty target). The mark is a
-    single row by construction (a global aggregate), so broadcasting it
-    is bounded whatever the data size.
-    """
-    m = mark.select(F.col("mark").alias("_mark"))
-    joined = batch.join(F.broadcast(m), how="cross")
-    return joined.where(F.col("_mark").isNull() | (F.col(column) > F.col("_mark"))).drop("_mark")
-
-
 def inner_self_join(df: DataFrame, key: str, attach: dict[str, Column]) -> DataFrame:
     """Attach computed columns by an inner self-join on ``key``.
 
@@ -72,20 +36,6 @@ def inner_self_join(df: DataFrame, key: str, attach: dict[str, Column]) -> DataF
     return df.join(right, key, "inner")
 
 
-def distinct_lookup(df: DataFrame, columns: Iterable[str]) -> DataFrame:
-    """Distinct combinations of ``columns`` (all of them, not the first)."""
-    return df.select(*columns).distinct()
-
-
-def left_lookup_join(df: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Left equi-join to a lookup; unmatched and null-key rows stay once.
-
-    The join strategy is left to adaptive execution, which broadcasts the
-    lookup only when its measured size is below the broadcast threshold.
-    """
-    return df.join(lookup, list(keys), "left")
-
-
 def distinct_rows(df: DataFrame) -> DataFrame:
     """Exact duplicates removed, nulls equal to nulls.
 

@@ -104,10 +104,6 @@ def run_dim_calendar(spark: SparkSession, end: dt.date | str | None = None,
     return materialize_model(spark, dim_calendar(spark, CALENDAR_START, end), CALENDAR, "table", database)
 
 
-def table_name(name: str, database: str | None = None) -> str:
-    return qualified(name, database)
-
-
 # Reference SQL (DuckDB dialect) for the merged consumption mart, used by
 # the tests as an independent statement of what the mart holds.
 GENERAL_WATER_CONSUMPTION_SQL = """
