@@ -1,9 +1,16 @@
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
+import json
 
-from tests.oracle import assert_matches_sql
-from watershed.plans import marts
+import pytest
+from pyspark.sql import functions as F
+
+from tests.oracle import assert_matches_sql, duckdb_rows
+from watershed.plans import marts, staging
+from watershed.session import read_raw
+from watershed.sources.weather_docs import five_minute_rows
 
 
 def test_fact_water_consumption_matches_sql(spark, sf001):
@@ -44,3 +51,52 @@ def test_dim_calendar_span_and_parts(spark):
     friday = cal.where("calendar_date = date'2024-05-10'").first()
     assert friday.month_name == "May      " and friday.day_name == "Friday   "
     assert marts.dim_calendar(spark, "2010-01-01", "2009-01-01").count() == 1
+
+
+@pytest.mark.parametrize("run, stage, table", [
+    (marts.run_fact_weather_hourly, staging.stg_weather_hourly, "weather_history"),
+    (marts.run_fact_utility_usage, staging.stg_utility_usage, "utility_usage"),
+    (marts.run_fact_water_quality, staging.stg_wq_lab_results, "wq_lab_results"),
+])
+def test_published_marts_hold_every_staged_row(spark, odd_dir, run, stage, table):
+    mart, staged = run(spark, odd_dir), stage(read_raw(spark, odd_dir, table))
+    assert mart.dtypes == staged.dtypes and mart.count() == staged.count() > 0
+    assert mart.exceptAll(staged).count() == staged.exceptAll(mart).count() == 0
+
+
+MARTS_BY_SQL = {
+    "hourly": (marts.run_fact_weather_hourly, ["_pk", "latitude", "temperature_fahrenheit", "pressure", "state_name", "weather_main"], """
+        SELECT CAST(dt AS VARCHAR), regexp_replace(CAST(lat AS VARCHAR), '[.]0$', ''), CAST(temp AS FLOAT), CAST(pressure AS INT),
+               'Ca', weather_main FROM weather_history"""),
+    "lab": (marts.run_fact_water_quality, ["station_id", "parameter", "result", "units", "method_name"], """
+        SELECT CAST(station_id AS VARCHAR), parameter, result, units, method_name FROM wq_lab_results"""),
+    "utility": (marts.run_fact_utility_usage, ["month_date", "electricity_use_kwh", "total_utility_cost"], """
+        SELECT CAST(month AS DATE), CAST(round_even(electricity_use_kwh, 0) AS INT), CAST(round_even(total_utility_cost, 0) AS INT)
+        FROM utility_usage"""),
+}
+
+
+@pytest.mark.parametrize("name", MARTS_BY_SQL)
+def test_marts_hold_the_landed_values(spark, sf0001, name):
+    run, columns, sql = MARTS_BY_SQL[name]
+    mart = run(spark, sf0001)
+    kept = mart.select(*[F.col(c).cast("string").alias(c) if c == "station_id" else F.col(c) for c in columns])
+    _, rows = duckdb_rows(sql, sf0001)
+    canonical = lambda rows: sorted(str(tuple(f"{x:.6g}" if isinstance(x, float) else x for x in r)) for r in rows)
+    assert canonical(kept.collect()) == canonical(rows)
+
+
+def test_five_minute_weather_values(spark):
+    # An invented answer of the weather service.
+    body = {"coord": {"lat": 37.9, "lon": -122.3}, "weather": [{"main": "Rain"}], "base": "stations", "main": {"temp": 288.5},
+            "visibility": 10000, "wind": {"speed": 2}, "clouds": {"all": 5}, "dt": 1714550400, "sys": {"country": "US"},
+            "timezone": -25200, "id": 5387428, "name": "Richmond", "cod": 200}
+    polls = spark.createDataFrame([(1, "94804", "2024-05-01 01:00:05.250000", 200, json.dumps(body))],
+                                  "poll_id long, zip_code string, extracted_at string, http_status int, body string")
+    row = staging.stg_weather_5min(five_minute_rows(polls)).withColumns(
+        {c: F.to_json(c) for c in ("coordinates", "weather", "main", "wind", "clouds", "sys")}).first().asDict()
+    assert row.pop("_pk") == hashlib.md5(b"53874282024-05-01 01:00:05.250000").hexdigest()
+    nested = {c: json.loads(row.pop(c)) for c in ("coordinates", "weather", "main", "wind", "clouds", "sys")}
+    assert nested == {"coordinates": body["coord"], **{c: body[c] for c in ("weather", "main", "wind", "clouds", "sys")}}
+    assert row == {"extracted_at_local": dt.datetime(2024, 5, 1, 1, 0, 5, 250000), "id": "5387428", "city_name": "Richmond", "state_name": "Ca",
+                   "timezone": "-25200", "cod": 200, "base": "stations", "visibility": "10000", "dt": "1714550400"}
