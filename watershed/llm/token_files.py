@@ -123,7 +123,7 @@ def write_token_files(ids: DataFrame, path: str) -> None:
     """Write documents' ids (``doc_id``, ``ids``) to a folder of token files.
 
     Only the counts reach the driver: one row for each id of the
-    vocabulary. Long documents become several blocks.
+    vocabulary. Each document is one block, however long.
     """
     spark = ids.sparkSession
     counts = _count(ids).orderBy("id").toPandas()
