@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from watershed.functions import decimal_text
 from watershed.jobs import build
+from watershed.operators import graph
 from watershed.operators.graph import connected_components
 from watershed.operators.spatial import nearest_location, proximity_links
 from watershed.plans import staging, weather
@@ -113,6 +114,14 @@ def test_long_chains_are_one_component(spark):
     assert len(found) == 301 and {r.component for r in found} == {0}
 
 
+@pytest.mark.parametrize("hot_nodes", [1, 5, 1000])
+def test_hot_and_other_nodes_are_grouped_alike(spark, monkeypatch, hot_nodes):
+    monkeypatch.setattr(graph, "HOT_NODES", hot_nodes)
+    star = [(500, i) for i in range(400, 600)] + [(i, i + 1) for i in range(20)] + [(700, 700), (None, 3)]
+    found = {r.node: r.component for r in connected_components(spark.createDataFrame(star, "a long, b long")).collect()}
+    assert found == {i: 400 for i in range(400, 600)} | dict.fromkeys(range(21), 0) | {700: 700}
+
+
 def test_nearest_location_across_the_meridian_and_far_away(spark):
     points = spark.createDataFrame([("east", 0.0, 179.95), ("far", -60.0, 20.0), ("pole", 89.9, 10.0)], "name string, lat double, lon double")
     places = spark.createDataFrame([(0.0, -179.95), (0.0, 179.3), (60.0, -160.0), (89.0, -170.0)], "lat double, lon double")
