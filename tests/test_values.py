@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from watershed.functions import decimal_text
 from watershed.jobs import build
-from watershed.operators import graph
+from watershed.operators import graph, spatial
 from watershed.operators.graph import connected_components
 from watershed.operators.spatial import nearest_location, proximity_links
 from watershed.plans import staging, weather
-from watershed.session import read_raw
+from watershed.session import checkpointed, read_raw
 from watershed.sources.weather_docs import json_document_to_row, poll_rejects
 
 STATION = "station_id long, station_name string, full_station_name string, station_number string, station_type string, latitude double, longitude double, county_name string, "
@@ -129,6 +129,19 @@ def test_nearest_location_across_the_meridian_and_far_away(spark):
     assert found == {"east": (0.0, -179.95), "far": (0.0, 179.3), "pole": (89.0, -170.0)}
 
 
+@pytest.mark.parametrize("few", [0, 10_000])
+def test_nearest_location_makes_no_row_for_each_pair(spark, monkeypatch, few):
+    monkeypatch.setattr(spatial, "FEW_LOCATIONS", few)
+    monkeypatch.setattr(spatial, "LIST_LENGTH", 20)
+    asked = []
+    monkeypatch.setattr(spatial, "checkpointed", lambda df: asked.append(df) or checkpointed(df))
+    points = spark.range(30).selectExpr("id", "10 + id / 100D as lat", "20D as lon")
+    places = spark.range(60).selectExpr("10 + id / 200D as lat", "20.01D as lon")
+    found = {r.id: r.weather_lat for r in nearest_location(points, places, ["id", "lat", "lon"], "lat", "lon").collect()}
+    assert found == {i: pytest.approx(10 + i / 100) for i in range(30)}
+    assert "collect_list" in asked[1]._jdf.queryExecution().toString()
+
+
 def test_proximity_links_connect_what_pairs_would(spark):
     points = [(i, "a", 38.0, -120 + i * 0.2) for i in range(40)] + [(100 + i, "a", 10.0, 10.0) for i in range(50)] + [(200, "b", 38.0, -120.0), (201, "a", 38.0, -100.0)]
     links = proximity_links(spark.createDataFrame(points, "id long, name string, lat double, lon double"), "id", "lat", "lon", 25, same=("name",))

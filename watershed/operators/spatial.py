@@ -13,6 +13,12 @@ from pyspark.sql import functions as F
 from watershed.functions.geo import EARTH_RADIUS_KM, haversine_km
 from watershed.session import checkpointed
 
+#: About how many locations one list holds at most when points look for the nearest.
+LIST_LENGTH = 1_000
+#: Up to so many locations, every task gets all lists, so that points in one cube are shared by many tasks.
+FEW_LOCATIONS = 10_000
+
+
 def unit_vector(lat: Column | str, lon: Column | str) -> tuple[Column, Column, Column]:
     """Point on the unit sphere for a latitude and longitude in degrees."""
     p, q = F.radians(F.col(lat) if isinstance(lat, str) else lat), F.radians(
@@ -68,7 +74,9 @@ def nearest_location(points: DataFrame, locations: DataFrame, key: list[str], la
     """Nearest location to every point by great-circle distance, exactly.
 
     Space is cut into cubes, so poles and the 180th meridian need no care.
-    A point meets the locations in the cubes around its own; it is settled
+    A point meets the locations in the cubes around its own, in lists of
+    which only the best entry is kept at once, so no row is made for each
+    pair; it is settled
     when the best of them is nearer than a cube's side, for nothing nearer
     can lie further out. The others go on with cubes four times as wide,
     until these hold the whole sphere. Ties go to the smaller latitude,
@@ -76,13 +84,19 @@ def nearest_location(points: DataFrame, locations: DataFrame, key: list[str], la
     """
     found = checkpointed(locations.select(F.col(loc_lat).alias("_llat"), F.col(loc_lon).alias("_llon")).dropna().distinct())
     pending = points.select(*key).distinct()
+    total = found.count()
+    lists = -(-total // LIST_LENGTH) or 1
+    tasks = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     side, settled = _chord(start_km), []
     while True:
         last = side >= 2
-        probe = pending.withColumn("_own", _cube(lat, lon, side)).withColumn("_cube", F.explode(_around("_own", 1)))
-        candidates = probe.join(found.withColumn("_cube", _cube("_llat", "_llon", side)), "_cube")
-        best = candidates.groupBy(*key).agg(
-            F.min(F.struct(haversine_km(lat, lon, "_llat", "_llon").alias("d"), "_llat", "_llon")).alias("_b"))
+        near = found.withColumn("_own", _cube("_llat", "_llon", side)).withColumn("_cube", F.explode(_around("_own", 1))).groupBy(
+            "_cube", F.pmod(F.xxhash64("_llat", "_llon"), F.lit(lists)).alias("_list")).agg(
+            F.collect_list(F.struct("_llat", "_llon")).alias("_near"))
+        nearest = F.array_min(F.transform("_near", lambda x: F.struct(
+            haversine_km(F.col(lat), F.col(lon), x["_llat"], x["_llon"]).alias("d"), x["_llat"].alias("_llat"), x["_llon"].alias("_llon"))))
+        probe = pending.repartition(tasks, *key).withColumn("_cube", _cube(lat, lon, side))
+        best = probe.join(F.broadcast(near) if total <= FEW_LOCATIONS else near, "_cube").select(*key, nearest.alias("_b")).groupBy(*key).agg(F.min("_b").alias("_b"))
         done = checkpointed(best.where(F.lit(last) | (_chord(F.col("_b.d")) < side * 0.999999)).select(
             *key, F.col("_b._llat").alias("weather_lat"), F.col("_b._llon").alias("weather_lon"),
             F.col("_b.d").alias("distance_km")))
