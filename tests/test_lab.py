@@ -5,8 +5,10 @@ import math
 import pytest
 
 from tests.oracle import assert_matches_sql, duckdb_rows
+from watershed.operators.transforms import distinct_rows
 from watershed.plans import lab
 from watershed.plans.profile import table_profile
+from watershed.session import read_raw
 
 EXACT = [
     (lab.run_lab_parameter_summary, lab.LAB_PARAMETER_SUMMARY_SQL),
@@ -83,3 +85,17 @@ def test_profile_matches_exact_counts(spark):
     assert [tuple(r)[2:] for r in table_profile(table.limit(0), "t").collect()] == [(0, 0, 0, 0)] * 3
     many = table_profile(spark.range(100_000), "t").first()
     assert abs(many.approx_distinct - 100_000) < 5_000
+
+
+@pytest.mark.parametrize("question", [lab.county_parameter_year_cube, lab.lab_duplicate_rows])
+def test_rows_are_spread_before_they_are_compared(spark, sf001, question):
+    """No task keeps all rows of the file that it reads."""
+    plan = question(read_raw(spark, sf001, "wq_lab_results"))._jdf.queryExecution().sparkPlan().toString()
+    scan = plan.splitlines()[-1]
+    assert "FileScan" in scan
+    assert "Exchange" in plan.splitlines()[-2] or "Exchange" in plan.splitlines()[-3]
+
+
+def test_equal_rows_meet_whatever_their_zero_and_missing_values(spark):
+    rows = spark.createDataFrame([(0.0, None), (-0.0, None), (float("nan"), "a"), (float("nan"), "a"), (None, None)], "x double, y string")
+    assert distinct_rows(rows).count() == 3

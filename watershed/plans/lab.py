@@ -1,9 +1,9 @@
 """Laboratory and field water-quality analytics.
 
 Most questions are asked of distinct rows ("exact repeats counted once"):
-the full-row distinct spreads rows over reducers by the hash of the whole
-row and drops repeats map-side, so one station holding a large share of
-the rows never lands on one task. The per-group aggregates after it are
+the full-row distinct spreads rows over tasks by the hash of the whole
+row, so one station holding a large share of the rows never lands on one
+task, and no task keeps a whole file's rows in memory. The per-group aggregates after it are
 partial aggregates as well.
 """
 
@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from watershed.functions import analyte_key, is_nondetect, is_numeric_text, parse_wallclock
+from watershed.operators.transforms import distinct_rows, spread_rows
 from watershed.session import read_raw
 
 # Limits tested by the exceedance report: analyte, unit and the value a
@@ -97,7 +98,7 @@ def _limit_expr(param: Column, units: Column) -> Column:
 
 def lab_exceedances(lab: DataFrame) -> DataFrame:
     """Results above fixed limits, per station, analyte and year."""
-    rows = lab.distinct().select(
+    rows = distinct_rows(lab).select(
         "station_id",
         analyte_key("parameter").alias("parameter"),
         analyte_key("units").alias("units"),
@@ -193,7 +194,7 @@ def lab_orphan_stations(lab: DataFrame, stations: DataFrame) -> DataFrame:
 def lab_duplicate_rows(lab: DataFrame) -> DataFrame:
     """Stations with exactly repeated lab rows: rows, distinct rows, repeats."""
     cols = [F.col(f"`{c}`") for c in lab.columns]
-    per_row = lab.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    per_row = spread_rows(lab).groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
     return (
         per_row.groupBy("station_id")
         .agg(F.sum("_n").alias("row_count"), F.count(F.lit(1)).alias("distinct_rows"))
@@ -207,7 +208,7 @@ CUBE_LEVELS = {0: "county_parameter_year", 1: "county_parameter", 3: "county", 7
 
 def county_parameter_year_cube(lab: DataFrame) -> DataFrame:
     """Result counts by county, analyte and year with rollup subtotals."""
-    rows = lab.distinct().select(
+    rows = distinct_rows(lab).select(
         F.trim("county_name").alias("county_name"),
         analyte_key("parameter").alias("parameter"),
         F.year(sample_time()).alias("year"),
@@ -225,7 +226,7 @@ def county_parameter_year_cube(lab: DataFrame) -> DataFrame:
 
 def county_sampling_coverage(lab: DataFrame) -> DataFrame:
     """Stations, samples, analytes, rows and sampling years per county."""
-    rows = lab.distinct().where(F.col("county_name").isNotNull()).select(
+    rows = distinct_rows(lab).where(F.col("county_name").isNotNull()).select(
         F.trim("county_name").alias("county_name"),
         "station_id",
         "sample_code",
@@ -255,7 +256,7 @@ def lab_distinct_pairs_approx(lab: DataFrame, rsd: float = DISTINCT_RSD) -> Data
 def lab_result_quantiles_approx(lab: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
     """Approximate median and 95th percentile of numeric results per analyte
     and unit; the sketch's rank error is at most n / ``accuracy``."""
-    rows = lab.distinct().select(
+    rows = distinct_rows(lab).select(
         analyte_key("parameter").alias("parameter"),
         analyte_key("units").alias("units"),
         numeric_result().alias("value"),
@@ -270,7 +271,7 @@ def lab_result_quantiles_approx(lab: DataFrame, accuracy: int = QUANTILE_ACCURAC
 def field_daily_profile(field: DataFrame) -> DataFrame:
     """Daily mean, minimum and maximum of numeric field readings per
     station, parameter and unit (parameter and unit as landed)."""
-    rows = field.distinct().where(
+    rows = distinct_rows(field).where(
         F.col("fdr_result").isNotNull() & F.col("sample_date").isNotNull()
     ).select(
         "station_id",
@@ -299,7 +300,7 @@ def lab_yearly_trends(lab: DataFrame) -> DataFrame:
     shrink to one value a year in partial aggregates; pairs are formed
     among a group's years only, whose number does not grow with the data.
     """
-    rows = lab.distinct().select(
+    rows = distinct_rows(lab).select(
         "station_id", analyte_key("parameter").alias("parameter"), analyte_key("units").alias("units"),
         F.year(sample_time()).alias("year"), numeric_result().alias("value"),
     ).where(F.col("year").isNotNull() & F.col("value").isNotNull())
