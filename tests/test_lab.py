@@ -87,7 +87,8 @@ def test_profile_matches_exact_counts(spark):
     assert abs(many.approx_distinct - 100_000) < 5_000
 
 
-@pytest.mark.parametrize("question", [lab.county_parameter_year_cube, lab.lab_duplicate_rows, lab.lab_nondetect_rate, lab.lab_parameter_summary])
+@pytest.mark.parametrize("question", [lab.lab_nondetect_rate, lab.lab_parameter_summary, lab.lab_period_of_record,
+                                      lab.county_parameter_year_cube, lab.lab_duplicate_rows])
 def test_rows_are_spread_before_they_are_compared(spark, sf001, question):
     """No task keeps all rows of the file that it reads."""
     plan = question(read_raw(spark, sf001, "wq_lab_results"))._jdf.queryExecution().sparkPlan().toString()
