@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from watershed.functions import date_boundaries, date_names, date_parts, surrogate_key
 from watershed.operators.sinks import materialize_model
-from watershed.operators.transforms import date_spine, distinct_rows, union_all
+from watershed.operators.transforms import date_spine, union_all
 from watershed.plans import staging
 from watershed.session import read_raw
 
@@ -34,7 +34,7 @@ def fact_water_consumption(sector: DataFrame, by_month: DataFrame) -> DataFrame:
     named = sector.select(*CONSUMPTION_COLUMNS)
     numbered = by_month.select("sector", "month", "water_consumption_mgd",
                                F.col("month_and_year_date").alias("month_date"))
-    return distinct_rows(union_all(named, numbered))
+    return union_all(named, numbered).distinct()
 
 
 def dim_calendar(spark: SparkSession, start: dt.date | str = CALENDAR_START,
