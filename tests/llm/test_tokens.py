@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from watershed.llm import packing, token_counts, token_files
+from watershed.llm import packing, token_counts, token_files, tokens
 from watershed.llm.tokens import PieceEncoder, tokenizer_path
 
 
@@ -27,6 +28,31 @@ def test_ids_are_those_of_the_library(name, odd_texts):
     assert got == library_ids(name, texts)
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_ids_do_not_depend_on_what_is_remembered(name, monkeypatch):
+    rng = random.Random(3)
+    words = ["".join(rng.choices("abcdeé'.,", k=rng.randint(1, 6))) for _ in range(400)]
+    texts = [rng.choice(["", " ", "\n"]) + rng.choice([" ", "\n"]).join(rng.choices(words, k=rng.randint(1, 30))) for _ in range(300)]
+    texts += ["", " ", "\n", "a", "a  b", "<|endoftext|> a"]
+    monkeypatch.setattr(tokens, "TOGETHER", 500)
+    encoder = PieceEncoder(tokenizer_path(name), kept=50)
+    for _ in range(2):
+        assert [np.frombuffer(x, "<u4").tolist() for x in encoder.encode(texts)] == library_ids(name, texts)
+
+
+def test_encoding_makes_no_object_for_each_word():
+    text = "some words again and again " * 100_000 + "end"
+    encoder = PieceEncoder(tokenizer_path("byte_bpe_50k.json"))
+    encoder.encode([text[:200]])
+    tracemalloc.start()
+    try:
+        encoder.encode([text])
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 8 * len(text)
+
+
 def test_counts_at_every_prefix_match_encoding_each_prefix():
     # Invented strings of pieces that are hard to cut.
     rng = random.Random(5)

@@ -122,7 +122,7 @@ def token_ids(docs: DataFrame, tokenizer: str, end_id: int, kept: int = MAX_PIEC
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = piece_encoder(tokenizer, kept)
         for batch in batches:
-            for some in (batch.slice(i, 512) for i in range(0, batch.num_rows, 512)):
+            for some in (batch.slice(i, 2048) for i in range(0, batch.num_rows, 2048)):
                 ids = [x + end for x in encoder.encode([x or "" for x in some.column("text").to_pylist()])]
                 yield pa.RecordBatch.from_arrays([some.column("doc_id"), pa.array(ids, pa.binary())], ["doc_id", "ids"])
 

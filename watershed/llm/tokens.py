@@ -2,7 +2,8 @@
 
 Most tokenizers first cut a text at white space and then encode every
 piece by itself. A corpus repeats its pieces, so a worker asks the
-``tokenizers`` library once for each piece and joins the remembered ids.
+``tokenizers`` library once for each piece and joins the remembered ids;
+both happen column-wise, for all pieces of many texts at a time.
 Texts for which cutting at white space might differ from what the library
 does (other alphabets, runs of white space, special strings) go to the
 library whole, so the ids are always the library's own.
@@ -18,6 +19,8 @@ from collections.abc import Callable, Iterable
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 #: Everything but printable ASCII, line feeds and accented Latin letters.
@@ -26,6 +29,8 @@ _OTHER = re.compile("[^\n -~¡-įı-ɏ]")
 WORD = re.compile("([A-Za-zÀ-ÖØ-öø-įı-ƺ]+)([!-&(-/:-@[-`{-~]*)")
 #: Pieces kept by one worker, unless its caller asks for fewer.
 MAX_PIECES = 800_000
+#: Characters of the texts that are looked up together, about; a longer text stands alone.
+TOGETHER = 8_000_000
 
 
 def _byte_letters() -> dict[int, str]:
@@ -96,8 +101,9 @@ class PieceEncoder:
         self.cuts = _cuts(config)
         self.special = [x["content"] for x in config.get("added_tokens", [])]
         self.model = self.tokenizer.model
-        self.known = Remembered(self._piece)
         self.parts: dict[str, bytes] = {}
+        # The remembered pieces and, in the same order, their ids.
+        self.known, self.ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
 
     def _library(self, texts: list[str]) -> Iterable[bytes]:
         for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False):
@@ -119,40 +125,72 @@ class PieceEncoder:
             return self._part(space + letters) + (self._part(marks) if marks else b"")
         return next(iter(self._library([space + piece])))
 
-    def pieces(self, text: str) -> list[str] | None:
-        """The text cut at white space, or None where the library must see it whole."""
+    def _spaced(self, text: str) -> str | None:
+        """The text with one space between its pieces, or None where the library must see it whole."""
+        if not text:
+            return text
         if self.cuts == "none" or _OTHER.search(text) or any(x in text for x in self.special):
             return None
         if self.cuts == "dropped":
-            return text.lower().split()
+            return text.lower().replace("\n", " ")
         if "  " in text or "\n\n" in text or " \n" in text or "\n " in text or text[-1:] in (" ", "\n"):
             return None
-        first, *rest = text.replace("\n", " \n").split(" ")
-        return ["\n" + first, *rest] if first and first[0] != "\n" else rest
+        return (text if text[0] in " \n" else "\n" + text).replace("\n", " \n")[1:]
+
+    def pieces(self, text: str) -> list[str] | None:
+        """The text cut at white space, or None where the library must see it whole."""
+        spaced = self._spaced(text)
+        return None if spaced is None else [x for x in spaced.split(" ") if x]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of every text, in order."""
         out: list[bytes] = []
-        for start in range(0, len(texts), 256):
-            out += self._encode_some(texts[start : start + 256])
-        return out
+        start = size = 0
+        for i, text in enumerate(texts):
+            if size and size + len(text) > TOGETHER:
+                out += self._encode_some(texts[start:i])
+                start, size = i, 0
+            size += len(text)
+        return out + self._encode_some(texts[start:])
 
     def _encode_some(self, texts: list[str]) -> list[bytes]:
-        cut = [self.pieces(x) if x else [] for x in texts]
-        known = self.known
-        for memory in (known, self.parts):
-            if len(memory) > self.kept:
-                memory.clear()
-        look = known.__getitem__
-        whole = self._library([x for x, c in zip(texts, cut) if c is None])
+        spaced = [self._spaced(x) for x in texts]
+        whole = self._library([x for x, s in zip(texts, spaced) if s is None])
+        joined = iter(self._joined([s for s in spaced if s]))
         out = []
-        for text, c in zip(texts, cut):
-            ids = next(whole) if c is None else b"".join(map(look, c))
+        for text, s in zip(texts, spaced):
+            ids = next(whole) if s is None else next(joined) if s else b""
             # The line feed put before the first word is one id of its own.
-            added = c and self.cuts == "joined" and text[0] != "\n" and text[0] != " "
+            added = s and self.cuts == "joined" and text[0] not in " \n"
             out.append(ids[4:] if added else ids)
         return out
 
+    def _joined(self, spaced: list[str]) -> list[bytes]:
+        """The ids of texts whose pieces stand between single spaces."""
+        if not spaced:
+            return []
+        rows = pc.split_pattern(pa.array(spaced, pa.large_string()), " ")
+        pieces = rows.flatten().dictionary_encode()
+        ids = self._remembered(pieces.dictionary).take(pieces.indices)
+        # Ids of neighbouring pieces lie side by side, so those of a text are one stretch of them.
+        _, ends, data = ids.buffers()
+        own = np.frombuffer(ends, np.int64)[rows.offsets.to_numpy()]
+        return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(rows), [None, pa.py_buffer(own), data]).to_pylist()
+
+    def _remembered(self, pieces: pa.Array) -> pa.Array:
+        """The ids of different pieces; those not known yet are encoded and kept."""
+        if len(self.parts) > self.kept:
+            self.parts.clear()
+        if len(self.known) > self.kept:
+            self.known, self.ids = self.known[:0], self.ids[:0]
+        at = pc.index_in(pieces, value_set=self.known).fill_null(-1).to_numpy().copy()
+        if len(new := np.flatnonzero(at < 0)):
+            at[new] = np.arange(len(self.known), len(self.known) + len(new))
+            unknown = pieces.take(pa.array(new))
+            ids = pa.array([self._piece(x) for x in unknown.to_pylist()], pa.large_binary())
+            self.known, self.ids = pa.concat_arrays([self.known, unknown]), pa.concat_arrays([self.ids, ids])
+        return self.ids.take(pa.array(at))
+
 
 @lru_cache(maxsize=2)
 def piece_encoder(path: str, kept: int = MAX_PIECES) -> PieceEncoder:
